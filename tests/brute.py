@@ -175,3 +175,120 @@ def parse_c(files):
             except Bad as e:
                 bad.append((f["file"], off, e.reason, e.field, rec))
     return valid, bad
+
+
+# ---- plain-Python consolidation over parsed rows -------------------------------------
+
+IDENTITY = ["fname", "lname", "street_address", "district", "voivodship", "postcode"]
+
+
+def amount(r):
+    p, q = r.get("price"), r.get("quantity")
+    return None if p is None or q is None else p * q
+
+
+def net_a(trans):
+    out = {}
+    for r in trans:
+        if r["custid"] is None or r["transtype"] not in ("PUR", "RET"):
+            continue
+        o = out.setdefault(r["custid"], [0, 0])
+        a = amount(r)
+        if a is not None:
+            o[0 if r["transtype"] == "PUR" else 1] += a
+    return {k: (p, rt, p - rt) for k, (p, rt) in out.items()}
+
+
+def spend_b(trans):
+    out = {}
+    for r in trans:
+        if r["custid"] is None:
+            continue
+        o = out.setdefault(r["custid"], [0, 0])
+        a = amount(r)
+        o[0] += a or 0
+        o[1] += 1
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def key(r):
+    k = tuple(r[c] for c in IDENTITY)
+    return None if any(v is None for v in k) else k
+
+
+def full_link(left, right):
+    """Plain-equality full outer join on IDENTITY; rows are dicts."""
+    idx = {}
+    for j, r in enumerate(right):
+        k = key(r)
+        if k is not None:
+            idx.setdefault(k, []).append(j)
+    used, out = set(), []
+    for l in left:
+        k = key(l)
+        matches = idx.get(k, []) if k is not None else []
+        if matches:
+            for j in matches:
+                used.add(j)
+                out.append((l, right[j]))
+        else:
+            out.append((l, None))
+    for j, r in enumerate(right):
+        if j not in used:
+            out.append((None, r))
+    return out
+
+
+def totals_a(a_cust, a_trans):
+    net = net_a(a_trans)
+    return [dict(r, sum_a=net[r["custid"]][2]) for r in a_cust if r["custid"] in net]
+
+
+def totals_b(b_cust, b_trans):
+    tot = spend_b(b_trans)
+    by_id = {}
+    for r in b_cust:
+        by_id.setdefault(r["custid"], []).append(r)
+    out = []
+    for cid, (s, _) in tot.items():
+        recs = by_id.get(cid) or [dict(custid=cid, **{c: None for c in IDENTITY})]
+        out += [dict({c: r[c] for c in IDENTITY}, custid=cid, sum_b=s) for r in recs]
+    return out
+
+
+def combined(a_cust, a_trans, b_cust, b_trans):
+    rows = []
+    for l, r in full_link(totals_a(a_cust, a_trans), totals_b(b_cust, b_trans)):
+        side = l if l is not None else r
+        sa = l["sum_a"] if l else 0
+        sb = r["sum_b"] if r else 0
+        rows.append(dict({c: side[c] for c in IDENTITY},
+                         a_custid=l["custid"] if l else None, b_custid=r["custid"] if r else None,
+                         preferred=l["preferred"] if l else None, sum_a=sa, sum_b=sb, purchases=sa + sb))
+    return rows
+
+
+def split_vips(c_info, income=40000, vip=80000, cap=200):
+    earners = [r for r in c_info if r["est_income"] is not None and r["est_income"] > income]
+    cands = sorted([r for r in earners if r["est_income"] > vip], key=lambda r: (-r["est_income"], r["id"]))
+    ids = {r["id"] for r in cands[:cap]}
+    return [r for r in earners if r["id"] not in ids], [r for r in earners if r["id"] in ids]
+
+
+def consolidate(a_cust, a_trans, b_cust, b_trans, c_info, income=40000, spend=100000, vip=80000, cap=200):
+    spenders = [r for r in combined(a_cust, a_trans, b_cust, b_trans) if r["purchases"] > spend]
+    retained, _ = split_vips(c_info, income, vip, cap)
+    out = []
+    for s, e in full_link(spenders, retained):
+        side = s if s is not None else e
+        ids = [s["a_custid"] if s else None, s["b_custid"] if s else None, e["id"] if e else None]
+        src = "A" if ids[0] is not None else "B" if ids[1] is not None else "C"
+        pref = s["preferred"] if s else None
+        own = e["own_or_rent"] if e else None
+        out.append(dict(
+            id=next(i for i in ids if i is not None), source=src, **{c: side[c] for c in IDENTITY},
+            preferred="2" if pref in (None, "") else pref,
+            est_income=e["est_income"] if e else None,
+            own_or_rent="U" if own is None else own,
+            purchases=s["purchases"] if s else None))
+    return out
