@@ -262,3 +262,55 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 def sample_c_by_voivodship(spark: SparkSession, root: str) -> DataFrame:
     c = _sources(spark, root).c_info
     return _approx().stratified_sample(c, "voivodship", ["file", "offset"], 0.01).select(*c.columns)
+
+
+# --- streaming jobs, run until every landed row is processed -------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    """Fresh output and checkpoint folders below the session's shared folder."""
+    import uuid
+
+    from recordloom.session import shared_dir
+
+    base = f"{shared_dir(spark)}/streams/{name}-{uuid.uuid4().hex}"
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_load_transactions(spark: SparkSession, root: str) -> DataFrame:
+    from recordloom.streaming import jobs as st
+
+    out, ckpt = _stream_dirs(spark, "load_transactions")
+    st.load_transactions(spark, root, out, ckpt)
+    return st.typed_transactions(spark, out)
+
+
+def stream_net_spend(spark: SparkSession, root: str) -> DataFrame:
+    from recordloom.streaming import jobs as st
+
+    out, ckpt = _stream_dirs(spark, "net_spend")
+    st.net_spend(spark, root, out, ckpt)
+    return st.current_spend(spark, out)
+
+
+def stream_spend_alerts(spark: SparkSession, root: str) -> DataFrame:
+    from recordloom.streaming import jobs as st
+
+    out, ckpt = _stream_dirs(spark, "spend_alerts")
+    st.spend_alerts(spark, root, out, ckpt)
+    return st.current_alerts(spark, out)
+
+
+def stream_weekly_spend(spark: SparkSession, root: str) -> DataFrame:
+    from recordloom.streaming import jobs as st
+
+    out, ckpt = _stream_dirs(spark, "weekly_spend")
+    st.weekly_spend(spark, root, out, ckpt)
+    return st.current_weekly_spend(spark, out)
+
+
+def stream_consolidate(spark: SparkSession, root: str) -> DataFrame:
+    from recordloom.streaming.consolidate import stream_consolidate as run
+
+    out, ckpt = _stream_dirs(spark, "consolidate")
+    return spark.read.parquet(run(spark, root, out, ckpt))

@@ -40,41 +40,50 @@ def _text_value(raw: Column, name: str, trim: bool) -> Column:
     return value
 
 
-def _reason(layout: Layout, raw: dict[str, Column], bad: dict[str, Column],
-            extra: list[tuple[Column, str]] = ()) -> tuple[Column, Column]:
-    """First rejection reason and the field it concerns."""
-    id_raw = raw[layout.id_field]
+def _typed_rows(df: DataFrame, layout: Layout, keys: list[str], invalid_first: list[tuple[str, str]],
+                skipped: Column) -> DataFrame:
+    """Turn raw field columns ``_raw_<name>`` into typed fields plus bookkeeping.
+
+    Done in two projections, so that each field is parsed once and the rejection
+    reason only reads the per-field flags (this keeps generated code small).
+    ``invalid_first`` lists (flag column, reason) checks that precede the id check.
+    """
+    typed, flags = [], []
+    for f in layout.fields:
+        raw = F.col(f"_raw_{f.name}")
+        if f.kind == "int":
+            value, bad = parse_bigint(raw)
+            typed.append(value.alias(f.name))
+            flags.append(bad.alias(f"_bad_{f.name}"))
+        else:
+            typed.append(_text_value(raw, f.name, layout.trim).alias(f.name))
+    id_raw = F.col(f"_raw_{layout.id_field}")
     missing_id = id_raw.isNull() | (trim_ws(id_raw) == F.lit(""))
+    pre = [F.col(c) for c, _ in invalid_first]
+    step = df.select(
+        *keys, "arrived_at", "_record", skipped.alias("_skipped"), *pre,
+        missing_id.alias("_missing_id"), *typed, *flags,
+    )
+    int_fields = [f.name for f in layout.fields if f.kind == "int"]
     reason = None
-    for cond, label in [*extra, (missing_id, "missing_id")]:
+    for cond, label in [*[(F.col(c), r) for c, r in invalid_first], (F.col("_missing_id"), "missing_id"),
+                        *[(F.col(f"_bad_{n}"), "bad_integer") for n in int_fields]]:
         reason = F.when(cond, F.lit(label)) if reason is None else reason.when(cond, F.lit(label))
     field = None
-    any_bad = F.lit(False)
-    for f in layout.fields:
-        if f.kind != "int":
-            continue
-        any_bad = any_bad | bad[f.name]
-        field = (F.when(bad[f.name], F.lit(f.name)) if field is None
-                 else field.when(bad[f.name], F.lit(f.name)))
-    reason = reason.when(any_bad, F.lit("bad_integer"))
-    if extra:
-        no_field = F.lit(False)
-        for cond, _ in extra:
-            no_field = no_field | cond
-        field = F.when(no_field | missing_id, F.lit(None).cast("string")).otherwise(field)
-    else:
-        field = F.when(missing_id, F.lit(None).cast("string")).otherwise(field)
-    return reason, field
-
-
-def _typed(layout: Layout, raw: dict[str, Column]) -> tuple[dict[str, Column], dict[str, Column]]:
-    values, bad = {}, {}
-    for f in layout.fields:
-        if f.kind == "int":
-            values[f.name], bad[f.name] = parse_bigint(raw[f.name])
-        else:
-            values[f.name] = _text_value(raw[f.name], f.name, layout.trim)
-    return values, bad
+    for n in int_fields:
+        cond = F.col(f"_bad_{n}")
+        field = F.when(cond, F.lit(n)) if field is None else field.when(cond, F.lit(n))
+    earlier = F.col("_missing_id")
+    for c, _ in invalid_first:
+        earlier = earlier | F.col(c)
+    field = F.when(~earlier, field)
+    not_skipped = ~F.col("_skipped")
+    return step.select(
+        *keys, "arrived_at", *layout.names, "_skipped",
+        F.when(not_skipped, reason).alias("_reason"),
+        F.when(not_skipped, field).alias("_field"),
+        "_record",
+    )
 
 
 def parse_fixed_width_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -84,24 +93,14 @@ def parse_fixed_width_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     short line is blank), decoded with the layout's code page, trimmed of white space and
     upper-cased.  Blank text is ``''``.
     """
-    stripped = lines.select(
-        "file", "line_no", "arrived_at",
-        strip_cr(latin1(F.col("record"))).alias("_latin"),
-    )
-    text = from_latin1(F.col("_latin"), layout.codepage)
-    stripped = stripped.select("file", "line_no", "arrived_at", "_latin", text.alias("_text"))
-    raw = {f.name: F.substring("_text", f.start + 1, f.width) for f in layout.fields}
-    values, bad = _typed(layout, raw)
-    reason, field = _reason(layout, raw, bad)
-    skipped = is_blank(F.col("_text"))
-    return stripped.select(
-        "file", "line_no", "arrived_at",
-        *[values[n].alias(n) for n in layout.names],
-        skipped.alias("_skipped"),
-        F.when(~skipped, reason).alias("_reason"),
-        F.when(~skipped, field).alias("_field"),
-        to_bytes(F.col("_latin")).alias("_record"),
-    )
+    latin = lines.select("file", "line_no", "arrived_at", strip_cr(latin1(F.col("record"))).alias("_latin"))
+    text = latin.select(
+        "file", "line_no", "arrived_at", to_bytes(F.col("_latin")).alias("_record"),
+        from_latin1(F.col("_latin"), layout.codepage).alias("_text"))
+    raw = text.select(
+        "file", "line_no", "arrived_at", "_record", "_text",
+        *[F.substring("_text", f.start + 1, f.width).alias(f"_raw_{f.name}") for f in layout.fields])
+    return _typed_rows(raw, layout, ["file", "line_no"], [], is_blank(F.col("_text")))
 
 
 def _split_regex(separator: str) -> str:
@@ -117,34 +116,28 @@ def parse_delimited_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     double quotes; a quoted field is unquoted (``""`` is one quote).  A field that is
     empty or a missing-value token is NULL.  Text is upper-cased but not trimmed.
     """
-    n_fields = len(layout.fields)
-    stripped = lines.select(
-        "file", "line_no", "arrived_at",
-        strip_cr(latin1(F.col("record"))).alias("_latin"),
-    )
-    text = from_latin1(F.col("_latin"), layout.codepage)
-    parts = F.split(text, _split_regex(layout.separator), -1)
-    stripped = stripped.select(
-        "file", "line_no", "arrived_at", "_latin", text.alias("_text"), parts.alias("_parts"),
-    )
-    raw = {}
+    latin = lines.select("file", "line_no", "arrived_at", strip_cr(latin1(F.col("record"))).alias("_latin"))
+    text = latin.select(
+        "file", "line_no", "arrived_at", to_bytes(F.col("_latin")).alias("_record"),
+        from_latin1(F.col("_latin"), layout.codepage).alias("_text"))
+    parts = text.select(
+        "file", "line_no", "arrived_at", "_record", "_text",
+        F.split("_text", _split_regex(layout.separator), -1).alias("_parts"))
+    raw = []
     for i, f in enumerate(layout.fields):
         p = F.get(F.col("_parts"), i)
-        quoted = p.rlike(r'(?s)^".*"$')
         inner = F.regexp_replace(F.substring(p, F.lit(2), F.length(p) - 2), '""', '"')
-        raw[f.name] = null_token(F.when(quoted, inner).otherwise(p))
-    values, bad = _typed(layout, raw)
-    wrong_count = F.size("_parts") != F.lit(n_fields)
-    reason, field = _reason(layout, raw, bad, extra=[(wrong_count, "field_count")])
-    skipped = is_blank(F.col("_text"))
-    null_if_wrong = {n: F.when(~wrong_count, values[n]) for n in layout.names}
-    return stripped.select(
+        raw.append(null_token(F.when(p.rlike(r'(?s)^".*"$'), inner).otherwise(p)).alias(f"_raw_{f.name}"))
+    wrong_count = (F.size("_parts") != F.lit(len(layout.fields))).alias("_field_count")
+    fields = parts.select("file", "line_no", "arrived_at", "_record", "_text", wrong_count, *raw)
+    typed = _typed_rows(fields, layout, ["file", "line_no"], [("_field_count", "field_count")],
+                        is_blank(F.col("_text")))
+    # A line with the wrong number of fields keeps no values.
+    wrong = F.col("_reason") == F.lit("field_count")
+    return typed.select(
         "file", "line_no", "arrived_at",
-        *[null_if_wrong[n].alias(n) for n in layout.names],
-        skipped.alias("_skipped"),
-        F.when(~skipped, reason).alias("_reason"),
-        F.when(~skipped, field).alias("_field"),
-        to_bytes(F.col("_latin")).alias("_record"),
+        *[F.when(~wrong | F.col("_reason").isNull(), F.col(n)).alias(n) for n in layout.names],
+        "_skipped", "_reason", "_field", "_record",
     )
 
 
@@ -172,17 +165,11 @@ def frame_records(files: DataFrame, record_length: int) -> DataFrame:
 def parse_fixed_length_records(files: DataFrame, layout: Layout) -> DataFrame:
     """Parse landed fixed-length record files into typed rows keyed by (file, offset)."""
     records = frame_records(files, layout.record_length)
-    text = from_latin1(latin1(F.col("record")), layout.codepage)
-    records = records.select("file", "offset", "arrived_at", "record", text.alias("_text"))
-    raw = {f.name: F.substring("_text", f.start + 1, f.width) for f in layout.fields}
-    values, bad = _typed(layout, raw)
-    partial = F.length("record") < F.lit(layout.record_length)
-    reason, field = _reason(layout, raw, bad, extra=[(partial, "partial_record")])
-    return records.select(
-        "file", "offset", "arrived_at",
-        *[values[n].alias(n) for n in layout.names],
-        F.lit(False).alias("_skipped"),
-        reason.alias("_reason"),
-        field.alias("_field"),
-        F.col("record").alias("_record"),
-    )
+    text = records.select(
+        "file", "offset", "arrived_at", F.col("record").alias("_record"),
+        from_latin1(latin1(F.col("record")), layout.codepage).alias("_text"),
+        (F.length("record") < F.lit(layout.record_length)).alias("_partial"))
+    raw = text.select(
+        "file", "offset", "arrived_at", "_record", "_partial",
+        *[F.substring("_text", f.start + 1, f.width).alias(f"_raw_{f.name}") for f in layout.fields])
+    return _typed_rows(raw, layout, ["file", "offset"], [("_partial", "partial_record")], F.lit(False))
