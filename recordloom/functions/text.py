@@ -34,9 +34,18 @@ def is_blank(text: Column) -> Column:
     return trim_ws(text) == F.lit("")
 
 
-def clean_text(text: Column, trim: bool) -> Column:
-    """Upper-case a text field, trimming it first when the source is fixed-width."""
-    return F.upper(trim_ws(text) if trim else text)
+def clean_text(text: Column, trim: bool, codepage: str | None = None) -> Column:
+    """Upper-case a text field, trimming it first when the source is fixed-width.
+
+    With ``codepage`` the field is known to hold only that code page's characters and
+    is upper-cased with a character table.
+    """
+    value = trim_ws(text) if trim else text
+    if codepage is None:
+        return F.upper(value)
+    from recordloom.sources.codepages import upper
+
+    return upper(value, codepage)
 
 
 def pad_postcode(text: Column) -> Column:

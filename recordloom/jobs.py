@@ -314,3 +314,15 @@ def stream_consolidate(spark: SparkSession, root: str) -> DataFrame:
 
     out, ckpt = _stream_dirs(spark, "consolidate")
     return spark.read.parquet(run(spark, root, out, ckpt))
+
+
+def income_prediction(spark: SparkSession, root: str) -> DataFrame:
+    from recordloom.plans.modeling import income_prediction as predict
+
+    return predict(_sources(spark, root))
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    from recordloom.plans.modeling import customer_segments as segments
+
+    return segments(_sources(spark, root))

@@ -64,3 +64,42 @@ def decode(binary: Column, codepage: str) -> Column:
     Undefined bytes become U+FFFD; the result has one character per byte.
     """
     return from_latin1(latin1(binary), codepage)
+
+
+@lru_cache(maxsize=None)
+def characters(codepage: str) -> tuple[str, ...]:
+    """The characters that the 256 bytes of ``codepage`` decode to."""
+    return tuple(_decode_byte(codepage, b) for b in range(256))
+
+
+@lru_cache(maxsize=None)
+def upper_case_table(codepage: str) -> tuple[str, str, dict[str, str]]:
+    """Upper-casing of the code page's characters, from Python's str.upper.
+
+    Returns (from, to) for the characters that map to one character, and a dict of
+    those that expand (for these code pages only ß -> SS).
+    """
+    src, dst, expand = [], [], {}
+    for ch in sorted(set(characters(codepage))):
+        up = ch.upper()
+        if up == ch:
+            continue
+        if len(up) == 1:
+            src.append(ch)
+            dst.append(up)
+        else:
+            expand[ch] = up
+    return "".join(src), "".join(dst), expand
+
+
+def upper(text: Column, codepage: str) -> Column:
+    """Upper-case text decoded from ``codepage``.
+
+    Equal to Spark's ``upper`` on these characters, but a plain character mapping,
+    which is several times cheaper per row than full Unicode case mapping.
+    """
+    src, dst, expand = upper_case_table(codepage)
+    out = F.translate(text, src, dst)
+    for ch, up in expand.items():
+        out = F.replace(out, F.lit(ch), F.lit(up))
+    return out

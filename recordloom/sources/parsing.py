@@ -33,8 +33,8 @@ from recordloom.sources.codepages import from_latin1, latin1, to_bytes
 BOOKKEEPING = ["_skipped", "_reason", "_field", "_record"]
 
 
-def _text_value(raw: Column, name: str, trim: bool) -> Column:
-    value = clean_text(raw, trim)
+def _text_value(raw: Column, name: str, trim: bool, codepage: str) -> Column:
+    value = clean_text(raw, trim, codepage)
     if name == "postcode":
         value = pad_postcode(value)
     return value
@@ -56,7 +56,7 @@ def _typed_rows(df: DataFrame, layout: Layout, keys: list[str], invalid_first: l
             typed.append(value.alias(f.name))
             flags.append(bad.alias(f"_bad_{f.name}"))
         else:
-            typed.append(_text_value(raw, f.name, layout.trim).alias(f.name))
+            typed.append(_text_value(raw, f.name, layout.trim, layout.codepage).alias(f.name))
     id_raw = F.col(f"_raw_{layout.id_field}")
     missing_id = id_raw.isNull() | (trim_ws(id_raw) == F.lit(""))
     pre = [F.col(c) for c, _ in invalid_first]

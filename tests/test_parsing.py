@@ -134,3 +134,13 @@ def test_layout_widths_are_contiguous():
         ends = [f.start for f in layout.fields[1:]]
         assert ends == [f.end for f in layout.fields[:-1]]
     assert B_CUSTOMERS.separator == "|"
+
+
+@pytest.mark.parametrize("codepage", ["iso-8859-1", "iso-8859-2", "cp1250", "cp037>iso-8859-2"])
+def test_table_upper_case_equals_spark_upper(spark, codepage):
+    from recordloom.sources.codepages import characters, upper
+
+    chars = "".join(characters(codepage))
+    row = spark.createDataFrame([(chars,)], "s string").select(
+        F.upper("s").alias("spark"), upper(F.col("s"), codepage).alias("table")).first()
+    assert row.spark == row.table == chars.upper()
