@@ -138,6 +138,12 @@ def validation_summary(spark: SparkSession, root: str) -> DataFrame:
     return summary(Landing(spark, root))
 
 
+def review_files(spark: SparkSession, root: str) -> DataFrame:
+    from recordloom.plans.quality import files_for_review, validation_summary as summary
+
+    return files_for_review(summary(Landing(spark, root)))
+
+
 def transcode_to_utf8(spark: SparkSession, root: str) -> DataFrame:
     from recordloom.plans.quality import transcode_to_utf8 as transcode
 
