@@ -10,11 +10,11 @@ from recordloom.layouts import IDENTITY
 from recordloom.operators.spend import PURCHASE, RETURN, line_amount, net_spend_a, spend_b
 from recordloom.sources.landing import Sources
 
-_ZERO = F.lit(0).cast("bigint")
+
 
 
 def _sum0(col):
-    return F.coalesce(F.sum(col), _ZERO)
+    return F.coalesce(F.sum(col), F.lit(0).cast("bigint"))
 
 
 def transaction_dates(src: Sources) -> DataFrame:
