@@ -60,7 +60,7 @@ def identity_link_ab(src: Sources) -> DataFrame:
     """Every A total and B total linked by exact identity, before any threshold."""
     a = totals_a(src).select(F.col("custid").alias("a_custid"), *IDENTITY, "preferred", "sum_a")
     b = totals_b(src).select(F.col("custid").alias("b_custid"), *IDENTITY, "sum_b")
-    return link(a, b).select("a_custid", "b_custid", *IDENTITY, "preferred", "sum_a", "sum_b")
+    return link(a, b, skew_safe=True).select("a_custid", "b_custid", *IDENTITY, "preferred", "sum_a", "sum_b")
 
 
 def combined_spend(src: Sources) -> DataFrame:
@@ -98,7 +98,7 @@ def consolidate(spenders: DataFrame, retained: DataFrame) -> DataFrame:
     """Full outer join of spenders and retained earners, shaped as the output table."""
     s = spenders.select("a_custid", "b_custid", *IDENTITY, "preferred", "purchases")
     e = retained.select(F.col("id").alias("c_id"), *IDENTITY, "est_income", "own_or_rent")
-    joined = link(s, e)
+    joined = link(s, e, skew_safe=True)
     return joined.select(
         surviving_id("a_custid", "b_custid", "c_id").alias("id"),
         source_of([("A", "a_custid"), ("B", "b_custid"), ("C", "c_id")]).alias("source"),

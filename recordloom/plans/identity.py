@@ -124,8 +124,8 @@ def customer_360(src: Sources, net_a: DataFrame, total_b: DataFrame) -> DataFram
     b = src.b_customers.select(F.col("custid").alias("b_custid"), *IDENTITY).join(
         total_b.select(F.col("custid").alias("b_custid"), "sum_b"), "b_custid", "left")
     c = src.c_info.select(F.col("id").alias("c_id"), *IDENTITY, "est_income")
-    ab = link(a, b)
-    return link(ab, c).select("a_custid", "b_custid", "c_id", *IDENTITY, "sum_a", "sum_b", "est_income")
+    ab = link(a, b, skew_safe=True)
+    return link(ab, c, skew_safe=True).select("a_custid", "b_custid", "c_id", *IDENTITY, "sum_a", "sum_b", "est_income")
 
 
 def identity_clusters(src: Sources) -> DataFrame:
