@@ -20,36 +20,34 @@ def quarantine_records(landing: Landing) -> DataFrame:
 
 
 def validation_summary(landing: Landing) -> DataFrame:
-    """Per landed file: records, valid, invalid, skipped and repeated landings."""
+    """Per landed file: records, valid, invalid, skipped and repeated landings.
+
+    One pass per source: parsed records are grouped by record key, which removes
+    repeated landings and counts them in the same aggregation; a small per-file
+    aggregate follows.
+    """
     parts = []
-    for table, (_, layout, _) in SOURCES.items():
-        raw = landing.raw(table)
-        per_file = landing.parsed(table).groupBy("file").agg(
+    for table, (parser, layout, key) in SOURCES.items():
+        per_record = parser(landing.raw(table), layout).groupBy(*key).agg(
+            F.min("arrived_at").alias("arrived_at"),
+            F.first("_skipped").alias("_skipped"),
+            F.first("_reason").alias("_reason"),
+            F.count(F.lit(1)).alias("_copies"),
+        )
+        # A C file lands whole, so each of its records has as many copies as landings.
+        repeats = (F.max("_copies") - 1) if layout.record_length else F.sum(F.col("_copies") - 1)
+        per_file = per_record.groupBy("file").agg(
             F.min("arrived_at").alias("arrived_at"),
             F.count(F.lit(1)).alias("records"),
             F.count_if(F.col("_skipped")).alias("skipped"),
             F.count_if(F.col("_reason").isNotNull()).alias("invalid"),
+            repeats.cast("bigint").alias("repeats"),
         )
-        if layout.record_length:
-            landed = raw.groupBy("file").agg((F.count(F.lit(1)) - 1).alias("repeats"))
-        else:
-            distinct_lines = raw.select(*LINE_KEY).distinct().groupBy("file").agg(
-                F.count(F.lit(1)).alias("_distinct"))
-            landed = raw.groupBy("file").agg(F.count(F.lit(1)).alias("_rows")).join(
-                distinct_lines, "file").select(
-                "file", (F.col("_rows") - F.col("_distinct")).alias("repeats"))
-        parts.append(
-            per_file.join(landed, "file", "left").select(
-                F.lit(table).alias("source"),
-                "file",
-                "arrived_at",
-                "records",
-                (F.col("records") - F.col("skipped") - F.col("invalid")).alias("valid"),
-                "invalid",
-                "skipped",
-                F.coalesce("repeats", F.lit(0)).cast("bigint").alias("repeats"),
-            )
-        )
+        parts.append(per_file.select(
+            F.lit(table).alias("source"), "file", "arrived_at", "records",
+            (F.col("records") - F.col("skipped") - F.col("invalid")).alias("valid"),
+            "invalid", "skipped", "repeats",
+        ))
     return reduce(DataFrame.unionByName, parts)
 
 
