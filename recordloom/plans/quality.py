@@ -77,6 +77,8 @@ def transcode_to_utf8(landing: Landing) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_transcoded(transcoded: DataFrame, path: str) -> None:
-    """Write transcoded records as UTF-8 Parquet, one folder per source; replaces ``path``."""
-    transcoded.write.mode("overwrite").partitionBy("source").parquet(path)
+def write_transcoded(transcoded: DataFrame, path: str) -> str:
+    """Write transcoded records as UTF-8 Parquet, one folder per source, as a new version."""
+    from recordloom.sources.sinks import write_table
+
+    return write_table(transcoded, path, partition_by=["source"])

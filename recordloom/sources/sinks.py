@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from recordloom.plans.consolidation import OUTPUT_COLUMNS
+from recordloom.sources.versions import write_version
 
 
 def delimited_value(col: Column, is_text: bool) -> Column:
@@ -27,21 +28,28 @@ def delimited_lines(df: DataFrame, columns: list[str] = OUTPUT_COLUMNS, sep: str
     return df.select(F.concat_ws(sep, *values).alias("line"))
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
+def write_lines(lines: DataFrame, path: str) -> str:
     """Write a folder of UTF-8 text part files, one line per record, no header.
 
-    The folder is replaced, never appended to, so a rerun after a stop leaves exactly
-    one copy of the output.
+    Each run writes a new committed version under ``path`` (see
+    :mod:`recordloom.sources.versions`), which replaces the previous one for readers;
+    nothing is appended to an earlier run's output and nothing is deleted.  Returns the
+    folder written.
     """
-    lines.write.mode("overwrite").option("lineSep", "\n").text(path)
+    return write_version(lines.sparkSession, path,
+                         lambda folder: lines.write.mode("errorifexists").option("lineSep", "\n").text(folder))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a typed Parquet table, replacing any earlier run's output."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write a typed Parquet table as a new committed version under ``path``."""
+
+    def write(folder: str) -> None:
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
+
+    return write_version(df.sparkSession, path, write)
 
 
 def append_new(df: DataFrame, path: str, key: list[str]) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from recordloom.plans.consolidation import DEFAULT, Thresholds, consolidate_customers
 from recordloom.sources.landing import SOURCES, Sources, valid_records
-from recordloom.sources.sinks import delimited_lines
+from recordloom.sources.sinks import delimited_lines, write_lines, write_table
 from recordloom.streaming.jobs import (
     _write_batch,
     load_transactions,
@@ -58,14 +58,16 @@ def typed_sources(spark: SparkSession, out: str) -> Sources:
     return Sources(tables["a_customers"], a_trans, tables["b_customers"], b_trans, tables["c_info"])
 
 
-def publish(spark: SparkSession, out: str, version: int, p: Thresholds = DEFAULT) -> str:
-    """Rebuild the consolidated table from the typed tables and publish it as ``version``."""
+def publish(spark: SparkSession, out: str, p: Thresholds = DEFAULT) -> str:
+    """Rebuild the consolidated table from the typed tables and publish a new version.
+
+    The table and its pipe-delimited export are committed versions of
+    ``out/consolidated`` and ``out/export``; readers switch to them at once.
+    """
     table = consolidate_customers(typed_sources(spark, out), p)
-    path = f"{out}/consolidated/version={version}"
-    table.write.mode("overwrite").parquet(path)
-    delimited_lines(spark.read.parquet(path)).write.mode("overwrite").text(
-        f"{out}/export/version={version}")
-    return path
+    folder = write_table(table, f"{out}/consolidated")
+    write_lines(delimited_lines(spark.read.parquet(folder)), f"{out}/export")
+    return folder
 
 
 def stream_consolidate(spark: SparkSession, root: str, out: str, checkpoint: str,
@@ -77,11 +79,11 @@ def stream_consolidate(spark: SparkSession, root: str, out: str, checkpoint: str
     published = []
 
     def after_batch(batch_id: int) -> None:
-        published.append(publish(spark, out, batch_id, p))
+        published.append(publish(spark, out, p))
 
     for table in CUSTOMER_TABLES:
         load_customers(spark, root, out, checkpoint, table)
     load_transactions(spark, root, out, checkpoint, after_batch=after_batch)
     if not published:
-        published.append(publish(spark, out, 0, p))
+        published.append(publish(spark, out, p))
     return published[-1]

@@ -1,9 +1,10 @@
 """Streaming jobs.
 
-Every job writes through ``foreachBatch`` into a folder per micro-batch
-(``.../batch_id=N``), replacing that folder if the batch runs again after a failure.
-Together with the checkpoint, which records the batches that completed, each landed
-line is written exactly once however often the job stops and restarts.  Readers see
+Every job writes through ``foreachBatch`` into a committed version per micro-batch
+(``.../batch_id=N/version=V``); a batch that runs again after a failure commits a new
+version of its slot and readers take one version per batch.  Together with the
+checkpoint, which records the batches that completed, each landed line is counted
+exactly once however often the job stops and restarts, and nothing is deleted.  Readers see
 the union of the batch folders; running totals are kept as per-batch deltas and summed
 when read, so a batch writes only the customers it touched.
 """
@@ -13,7 +14,6 @@ from __future__ import annotations
 from typing import Callable, Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,17 +21,20 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from recordloom.functions.dates import a_date, b_date
 from recordloom.operators.spend import PURCHASE, RETURN, line_amount
+from recordloom.sources.versions import current_slot_folders, write_version
 from recordloom.streaming.sources import TRANSACTION_COLUMNS, transaction_stream
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def _batch_path(path: str, batch_id: int) -> str:
-    return f"{path}/batch_id={batch_id}"
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_batch_path(path, batch_id))
+    """Write one micro-batch's rows as a committed version of slot ``batch_id``.
+
+    A batch that runs again after a failure writes a new version of the same slot;
+    readers take one committed version per batch, so nothing is counted twice.
+    """
+    write_version(df.sparkSession, path, lambda folder: df.write.mode("errorifexists").parquet(folder),
+                  parts={"batch_id": batch_id})
 
 
 def run(stream: DataFrame, write: BatchWriter, checkpoint: str, name: str,
@@ -47,13 +50,11 @@ def run(stream: DataFrame, write: BatchWriter, checkpoint: str, name: str,
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All batch folders under ``path`` as one table (empty when nothing was written)."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], schema)
-        raise
+    """The committed rows of every micro-batch under ``path`` as one table."""
+    folders = current_slot_folders(spark, path, "batch_id")
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
 
 # --- typed transactions ---------------------------------------------------------------

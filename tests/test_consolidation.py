@@ -17,6 +17,7 @@ COMMON = {"fname": "JAN", "street_address": "UL. DŁUGA 1", "district": "POWIAT
 
 
 def _golden_sources(spark) -> Sources:
+    # Made-up people and transactions for the test, not real customers.
     def person(lname, **kw):
         return dict(COMMON, lname=lname, **kw)
 

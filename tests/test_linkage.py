@@ -11,6 +11,7 @@ KEYS = ["fname", "lname", "street_address", "district", "voivodship", "postcode"
 
 
 def _rows(side, n):
+    """Made-up identities for the test."""
     rows = []
     for i in range(n):
         if i % 3 == 0:

@@ -64,6 +64,7 @@ def test_same_text_in_three_code_pages(spark):
 
 
 def test_fixed_width_line_rules(spark):
+    # Made-up customer lines, including a malformed id and a line without one.
     full = fixed_line({"custid": 5, "fname": "\tJan ", "lname": "Kowalski, Jr", "postcode": "950",
                        "preferred": "1"}, A_CUST_W, "iso-8859-2")
     short = fixed_line({"custid": 6, "fname": "ewa"}, A_CUST_W[:3], "iso-8859-2").rstrip()
@@ -93,6 +94,7 @@ def test_integer_fields(spark):
 
 
 def test_delimited_rules(spark):
+    # Made-up records; the last one is deliberately corrupted with an undefined byte.
     lines = [
         b'1|Jan |"ul. ""Pod D\xeabem"" 4"|x|NA|N/A|950',
         b'2|"a|b"|NULL||None|NaN|12345',

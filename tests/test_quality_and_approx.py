@@ -73,9 +73,12 @@ def test_export_format(spark, tmp_path):
         " purchases bigint")
     line = delimited_lines(df).first().line
     assert line == '1|A|"say ""hi"""|"a|b"|||x|y|2||U|-5'
-    write_lines(delimited_lines(df), str(tmp_path / "out"))
-    write_lines(delimited_lines(df), str(tmp_path / "out"))
-    text = "".join(p.read_text("utf-8") for p in (tmp_path / "out").glob("part-*"))
+    from recordloom.sources.versions import current_folder
+
+    first = write_lines(delimited_lines(df), str(tmp_path / "out"))
+    second = write_lines(delimited_lines(df), str(tmp_path / "out"))
+    assert current_folder(spark, str(tmp_path / "out")) == second != first
+    text = "".join(p.read_text("utf-8") for p in (tmp_path / "out" / second.rsplit("/", 1)[1]).glob("part-*"))
     assert text == line + "\n"
 
 
