@@ -159,17 +159,17 @@ def weekly_spend(spark: SparkSession, root: str, out: str, checkpoint: str,
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.filter(~F.col("_skipped") & F.col("_reason").isNull())
+        kind = F.col("transtype")
+        is_a = F.col("system") == "A"
+        # Spend lines only: A purchases and returns (other A types are ignored), all of B.
+        valid = batch.filter(~F.col("_skipped") & F.col("_reason").isNull()
+                             & (~is_a | kind.isin(PURCHASE, RETURN)))
         tdate = F.when(F.col("system") == "A", a_date(F.col("transdate"))).otherwise(b_date(F.col("transdate")))
         dated = valid.withColumn("_date", tdate).filter(F.col("_date").isNotNull())
         week = F.date_trunc("week", F.col("_date")).cast("date")
         dated = dated.withColumn("week_start", week)
         on_time = F.col("arrived_at") < F.date_add("week_start", CLOSE_AFTER_DAYS).cast("timestamp_ntz")
-        kind = F.col("transtype")
-        is_a = F.col("system") == "A"
-        amount = (F.when(is_a & (kind == PURCHASE), line_amount())
-                  .when(is_a & (kind == RETURN), -line_amount())
-                  .when(~is_a, line_amount()))
+        amount = F.when(is_a & (kind == RETURN), -line_amount()).otherwise(line_amount())
         deltas = dated.groupBy("system", "week_start").agg(
             F.coalesce(F.sum(F.when(on_time, amount)), F.lit(0).cast("bigint")).alias("amount"),
             F.count_if(on_time).alias("lines"),

@@ -133,3 +133,40 @@ def test_many_small_batches_equal_one_batch(spark, data_dir, scratch):
     st.spend_alerts(spark, root, f"{one}/al", f"{one}/alck")
     many = {tuple(r) for r in st.current_alerts(spark, f"{scratch}/al").collect()}
     assert many == {tuple(r) for r in st.current_alerts(spark, f"{one}/al").collect()}
+
+
+def test_weekly_spend_matches_plain_weeks(spark, data_dir, scratch):
+    import datetime as dt
+    from collections import defaultdict
+
+    root = _root(data_dir)
+    st.weekly_spend(spark, root, f"{scratch}/out", f"{scratch}/ckpt")
+    got = {(r.system, r.week_start): (r.amount, r.lines, r.dropped_late)
+           for r in st.current_weekly_spend(spark, f"{scratch}/out").collect()}
+    a_c, a_t, b_c, b_t, c = parsed(root)
+    want = defaultdict(lambda: [0, 0, 0])
+
+    def day(system, s):
+        try:
+            if system == "A":
+                return dt.date(2000 + int(s[:2]), int(s[2:4]), int(s[4:6])) if len(s) == 6 and s.isdigit() else None
+            return dt.date.fromisoformat(s) if len(s) == 10 else None
+        except ValueError:
+            return None
+
+    for system, rows in (("A", a_t), ("B", b_t)):
+        for r in rows:
+            if system == "A" and r["transtype"] not in ("PUR", "RET"):
+                continue
+            d = day(system, r["transdate"])
+            if d is None:
+                continue
+            week = d - dt.timedelta(days=d.weekday())
+            w = want[(system, week)]
+            if r["arrived_at"] < dt.datetime.combine(week + dt.timedelta(days=35), dt.time()):
+                a = brute.amount(r) or 0
+                w[0] += -a if system == "A" and r["transtype"] == "RET" else a
+                w[1] += 1
+            else:
+                w[2] += 1
+    assert got == {k: tuple(v) for k, v in want.items()}
