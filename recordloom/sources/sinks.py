@@ -55,13 +55,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def append_new(df: DataFrame, path: str, key: list[str]) -> None:
     """Append the rows whose ``key`` the table at ``path`` does not hold yet.
 
-    Re-running a load over the same landings therefore adds nothing; an interrupted run
-    leaves no partial output behind (Spark commits a write job as a whole).
+    Re-running a load over the same landings therefore adds nothing.  ``key`` starts
+    with ``file``: only the existing keys of the files being loaded are compared, so a
+    large table is not shuffled whole for a small new drop.  An interrupted run leaves
+    no partial output behind (Spark commits a write job as a whole).
     """
     spark = df.sparkSession
     try:
         existing = spark.read.parquet(path).select(*key)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         df.write.mode("append").parquet(path)
         return
-    df.join(existing, key, "left_anti").write.mode("append").parquet(path)
+    files = df.select("file").distinct()
+    relevant = existing.join(files, "file", "left_semi")
+    df.join(relevant, key, "left_anti").write.mode("append").parquet(path)

@@ -176,3 +176,17 @@ def test_segments_cover_every_spender_once(spark, data_dir):
     seg = jobs.customer_segments(spark, root)
     assert seg.count() == seg.select("system", "custid").distinct().count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} == {0, 1, 2, 3}
+
+
+def test_append_new_loads_each_record_once(spark, data_dir, tmp_path):
+    from recordloom.sources.sinks import append_new
+
+    root = os.path.join(data_dir, "sf0.001")
+    rows = jobs.load_a_transactions(spark, root)
+    target = str(tmp_path / "a_transactions")
+    first_files = rows.filter(F.col("file") < "a-trans-p00-w050")
+    append_new(first_files, target, ["file", "line_no"])
+    append_new(rows, target, ["file", "line_no"])
+    append_new(rows, target, ["file", "line_no"])
+    loaded = spark.read.parquet(target)
+    assert loaded.count() == rows.count() == loaded.select("file", "line_no").distinct().count()
