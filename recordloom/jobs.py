@@ -277,8 +277,9 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     """Fresh output and checkpoint folders below the session's shared folder."""
     import uuid
 
-    from recordloom.session import shared_dir
+    from recordloom.session import ensure_checkpoint_dir, shared_dir
 
+    ensure_checkpoint_dir(spark)
     base = f"{shared_dir(spark)}/streams/{name}-{uuid.uuid4().hex}"
     return f"{base}/out", f"{base}/checkpoint"
 

@@ -21,6 +21,9 @@ def connected_components(edges: DataFrame, node: str, key: str, max_rounds: int
     column (e.g. a struct) and ``key`` any groupable column; nodes without keys must
     be given with a NULL key.  Returns ``node, label``.
     """
+    from recordloom.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct()
     linked = edges.filter(F.col("key").isNotNull())
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()

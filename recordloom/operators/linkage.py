@@ -61,6 +61,9 @@ def link_materialized(left: DataFrame, right: DataFrame, keys: list[str] = IDENT
     rows meet in an inner join, and unmatched rows are added back with the other
     side's columns NULL.
     """
+    from recordloom.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(left.sparkSession)
     left, right = left.checkpoint(), right.checkpoint()
     joinable = all_present(keys)
     lk, rk = left.filter(joinable), right.filter(joinable)

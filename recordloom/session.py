@@ -17,3 +17,18 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder that every node can reach")
     return path.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure the session has a checkpoint folder.
+
+    A cluster must name a shared folder in ``spark.checkpoint.dir``; only a local
+    session without one gets a fresh temporary folder.
+    """
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every node can reach")
+    import tempfile
+
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="recordloom-ckpt-"))
