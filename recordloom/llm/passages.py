@@ -19,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,51 +70,61 @@ def _emit(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray, parts: int,
     order, (repeats, first) = _settle(hashes, docs, places, later_only)
     hashes, docs, places = hashes[order], docs[order], places[order]
     if repeats.any():
-        found, at = docs[repeats], places[repeats]
-        part = (found % parts).astype(np.int32)
-        by = np.argsort(part, kind="stable")
-        yield _rows(part[by], None, found[by], at[by])
+        yield _by_doc(docs[repeats], places[repeats], parts)
     part = (hashes[first] % np.uint64(parts)).astype(np.int32)
     by = np.argsort(part, kind="stable")
     yield _rows(part[by], hashes[first][by], docs[first][by], places[first][by])
 
 
-def _meet(batches, later_only: bool):
-    """Documents with the places of their repeats, from the rows of one part: those found before and those found now."""
-    hashes, docs, places, known = [], [], [], []
+def _meet(batches, parts: int, later_only: bool):
+    """Rows of repeats by part of their document, from the rows of one part: those found before and those found now."""
+    hashes, docs, places = [], [], []
     for batch in batches:
-        for row in batch.to_pylist():
-            doc, place = np.frombuffer(row["doc"], np.int64), np.frombuffer(row["place"], np.int32)
-            if row["hash"] is None:
-                known.append((doc, place))
-            else:
-                hashes.append(np.frombuffer(row["hash"], np.uint64))
-                docs.append(doc)
-                places.append(place)
+        found = batch.filter(pc.is_null(batch.column("hash")))
+        if found.num_rows:
+            yield found.drop_columns(["hash"])
+        for row in batch.filter(pc.is_valid(batch.column("hash"))).to_pylist():
+            hashes.append(np.frombuffer(row["hash"], np.uint64))
+            docs.append(np.frombuffer(row["doc"], np.int64))
+            places.append(np.frombuffer(row["place"], np.int32))
     if hashes:
         hash_, doc, place = map(np.concatenate, (hashes, docs, places))
         order, (repeats, _) = _settle(hash_, doc, place, later_only)
-        known.append((doc[order][repeats], place[order][repeats]))
-    if known:
-        doc, place = (np.concatenate(values) for values in zip(*known))
-        order = np.lexsort((place, doc))
-        doc, place = doc[order], place[order]
-        cuts = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1], [True]])) if len(doc) else [0]
-        for start in range(0, len(cuts) - 1, 10_000):
-            some = cuts[start : start + 10_001]
-            yield pa.RecordBatch.from_pydict(
-                {"doc": doc[some[:-1]], "place": pa.array([place[a:b].tobytes() for a, b in zip(some, some[1:])], pa.binary())}
-            )
+        yield _by_doc(doc[order][repeats], place[order][repeats], parts).drop_columns(["hash"])
+
+
+def _by_doc(docs: np.ndarray, places: np.ndarray, parts: int) -> pa.RecordBatch:
+    part = (docs % parts).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    return _rows(part[order], None, docs[order], places[order])
+
+
+def _gather(batches):
+    """One row for each document of a part, with all its places."""
+    docs, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+    for batch in batches:
+        docs += [np.frombuffer(value, np.int64) for value in batch.column("doc").to_pylist()]
+        places += [np.frombuffer(value, np.int32) for value in batch.column("place").to_pylist()]
+    doc, place = np.concatenate(docs), np.concatenate(places)
+    order = np.lexsort((place, doc))
+    doc, place = doc[order], place[order]
+    cuts = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1], [True]])) if len(doc) else np.zeros(1, np.int64)
+    for start in range(0, len(cuts) - 1, 10_000):
+        some = cuts[start : start + 10_001]
+        packed = pa.array([place[a:b].tobytes() for a, b in zip(some, some[1:])], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(doc[some[:-1]]), packed], ["doc", "places"])
 
 
 def _repeats(entries: DataFrame, parts: int, later_only: bool) -> DataFrame:
-    """doc, places (array<binary>): where each document holds what another one holds too."""
-    met = entries.repartitionById(parts, F.col("part")).mapInArrow(partial(_meet, later_only=later_only), "doc long, place binary")
-    return met.groupBy("doc").agg(F.collect_list("place").alias("places"))
+    """doc, places: where each document holds what another one holds too."""
+    met = entries.repartitionById(parts, F.col("part")).mapInArrow(
+        partial(_meet, parts=parts, later_only=later_only), "part int, doc binary, place binary"
+    )
+    return met.repartitionById(parts, F.col("part")).mapInArrow(_gather, "doc long, places binary")
 
 
-def _joined(places: list[bytes] | None) -> np.ndarray:
-    return np.unique(np.frombuffer(b"".join(places or []), np.int32))
+def _joined(places: bytes | None) -> np.ndarray:
+    return np.unique(np.frombuffer(places or b"", np.int32))
 
 
 def remove_repeats(
@@ -195,13 +206,14 @@ def remove_repeats(
 
     new = ["n_words", "n_removed", "kept_text", "removed"]
     others = [name for name in docs.columns if name not in [text_column, *new]]
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.struct(*others).alias("rest"))
+    text = F.coalesce(text_column, F.lit(""))
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), text.alias("text"), F.struct(*others).alias("rest"))
     known = rows.filter("id is not null")
     found = _repeats(known.select("id", "text").mapInArrow(anchors, _ENTRIES), parts, False)
     # Both joins read the same columns by the same key, so the texts are shuffled once.
     around = known.join(found, F.col("id") == F.col("doc")).select("id", "text", "rest", "places")
     later = _repeats(around.mapInArrow(windows, _ENTRIES), parts, True)
     marked = known.join(later, F.col("id") == F.col("doc"), "left").select("id", "text", "rest", "places")
-    unknown = rows.filter("id is null").withColumn("places", F.lit(None).cast("array<binary>"))
+    unknown = rows.filter("id is null").withColumn("places", F.lit(None).cast("binary"))
     schema = f"rest {rows.schema['rest'].dataType.simpleString()}, n_words long, n_removed long, kept_text string, removed array<array<int>>"
     return marked.unionByName(unknown).mapInArrow(cut, schema).select("rest.*", *new)
