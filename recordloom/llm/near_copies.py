@@ -24,7 +24,7 @@ from recordloom.llm.words import mix, run_hashes, word_hashes
 from recordloom.operators.components import link_components
 
 SHINGLE = 5
-TREES = 32
+TREES = 48
 DEPTH, FULL_DEPTH = 8, 9
 CROWD = 64
 #: Shingles of one block; a cell holds one block or two.
