@@ -5,7 +5,7 @@ numbers, and a document's fingerprint is the sum of these vectors, each number m
 power of two. So the order of paragraphs doesn't matter, and adding or removing one is an
 addition to or subtraction from the fingerprint, without the text.
 
-The first two numbers are hashes of the whole paragraph and decide equality. The other 64
+The first two numbers are hashes of the whole paragraph and decide equality. The other 60
 are counters. They count in which bits the hashes of the paragraph's phrases are set; a
 phrase is up to four words of one sentence. From two documents' counters follows how many
 phrases they share, since every counter differs by the sum of random signs of the phrases
@@ -21,9 +21,11 @@ from recordloom.llm.expressions import bind
 
 #: The hashes are added modulo 2^62.
 _WHOLE = (1 << 62) - 1
-#: Four counters of 15 bits stand in one number, each below a spare bit that takes the carry.
-_ONES = 0x0001_0001_0001_0001
-_LANES = 0x7FFF_7FFF_7FFF_7FFF
+#: Four counters of 14 bits stand in one number, each below a spare bit that takes the carry.
+_WIDTH = 15
+_ONES = sum(1 << _WIDTH * lane for lane in range(4))
+_COUNTER = (1 << _WIDTH - 1) - 1
+_LANES = _COUNTER * _ONES
 _SIZE = 0x7FFF_FFFF
 _PHRASE = r"(?:[^ \n]*[^ \n.!?] ){0,3}[^ \n]+"
 
@@ -33,7 +35,7 @@ def _long(value: int) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """array<long>: two paragraph hash sums, the number of phrases, and 64 counters in 16 numbers. Null counts as empty."""
+    """array<long>: two paragraph hash sums, the number of phrases, and 60 counters in 15 numbers. Null counts as empty."""
     text = F.coalesce(text, F.lit(""))
     paragraphs = F.split(text, "\n", -1)
     phrases = F.transform(F.regexp_extract_all(text, F.lit(_PHRASE), F.lit(0)), lambda phrase: F.xxhash64(phrase))
@@ -46,7 +48,7 @@ def fingerprint(text: Column) -> Column:
         added = lambda sum_, h: (sum_ + F.shiftright(h, shift).bitwiseAND(_long(_ONES))).bitwiseAND(_long(_LANES))
         return F.aggregate(hashes, _long(0), added)
 
-    return bind(phrases, lambda hashes: F.array(total(1), total(2), F.size(hashes).cast("long"), *[counters(hashes, shift) for shift in range(16)]))
+    return bind(phrases, lambda hashes: F.array(total(1), total(2), F.size(hashes).cast("long"), *[counters(hashes, shift) for shift in range(_WIDTH)]))
 
 
 def combine(left: Column, right: Column, sign: int = 1) -> Column:
@@ -63,11 +65,11 @@ def combine(left: Column, right: Column, sign: int = 1) -> Column:
 
 
 def _signs(print_: Column) -> Column:
-    """array<long> of 64: how many more phrases have each bit set than not."""
+    """array<long> of 60: how many more phrases have each bit set than not."""
     size = F.get(print_, F.lit(2))
-    lanes = [F.shiftright(F.get(print_, F.lit(3 + i)), 16 * lane).bitwiseAND(_long(0x7FFF)) for i in range(16) for lane in range(4)]
-    # Twice the counter less the number of phrases, from -2^15 to 2^15, whatever was carried away.
-    return F.transform(F.array(*lanes), lambda n: F.pmod(n * 2 - size + (1 << 15), _long(1 << 16)) - (1 << 15))
+    lanes = [F.shiftright(F.get(print_, F.lit(3 + i)), _WIDTH * lane).bitwiseAND(_long(_COUNTER)) for i in range(_WIDTH) for lane in range(4)]
+    # Twice the counter less the number of phrases, from -2^14 to 2^14, whatever was carried away.
+    return F.transform(F.array(*lanes), lambda n: F.pmod(n * 2 - size + (1 << 14), _long(1 << 15)) - (1 << 14))
 
 
 def likeness(left: Column, right: Column) -> Column:
