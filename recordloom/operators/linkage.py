@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordloom.layouts import IDENTITY
+from recordloom.session import ensure_checkpoint_dir
 
 
 def all_present(keys: list[str]) -> Column:
@@ -32,12 +33,12 @@ def link(left: DataFrame, right: DataFrame, keys: list[str] = IDENTITY, how: str
 
     ``how`` is ``full``, ``left``, ``right`` or ``inner``.  Non-key columns of the two
     sides must have distinct names.  Key columns come from whichever side has them.
-    Every matching pair is a row (m x n for repeated keys).  Inner joins are split by
-    adaptive execution when a key is hot; for outer joins pass ``skew_safe`` to get the
-    same (see :func:`link_materialized`).
+    Every matching pair is a row (m x n for repeated keys).  Adaptive execution splits a
+    hot key in an inner join but not in an outer one; for outer joins pass ``skew_safe``
+    to get the same (see :func:`link_in_parts`).
     """
     if skew_safe and how != "inner":
-        return link_materialized(left, right, keys, how)
+        return link_in_parts(left, right, keys, how)
     joinable = all_present(keys)
     joined = left.filter(joinable).join(right.filter(joinable), keys, how)
     cols = joined.columns
@@ -49,40 +50,24 @@ def link(left: DataFrame, right: DataFrame, keys: list[str] = IDENTITY, how: str
     return reduce(DataFrame.unionByName, parts)
 
 
-def link_materialized(left: DataFrame, right: DataFrame, keys: list[str] = IDENTITY,
-                      how: str = "full") -> DataFrame:
+def link_in_parts(left: DataFrame, right: DataFrame, keys: list[str] = IDENTITY,
+                  how: str = "full") -> DataFrame:
     """:func:`link` for inputs that may hold very hot keys.
 
-    Both inputs are checkpointed to the shared folder first, so each is computed once.
-    The outer join is then planned in parts that adaptive execution can split when one
-    key holds a large share of the rows (it cannot split a full outer sort-merge join):
-    keys present on both sides come from each side's distinct keys (a hot key collapses
-    to one row); each side is flagged against that set with a left outer join; matched
-    rows meet in an inner join, and unmatched rows are added back with the other
-    side's columns NULL.
+    The pairs come from an inner join, and the rows without a partner from one anti join
+    for each outer side.  Adaptive execution can split a hot key in all of them.  Both
+    inputs are checkpointed to the shared folder, so each is computed once.
     """
-    from recordloom.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(left.sparkSession)
     left, right = left.checkpoint(), right.checkpoint()
-    joinable = all_present(keys)
-    lk, rk = left.filter(joinable), right.filter(joinable)
-    if how == "inner":
-        return lk.join(rk, keys, "inner")
-    both = lk.select(*keys).distinct().join(rk.select(*keys).distinct(), keys, "inner").withColumn(
-        "_matched", F.lit(True))
-    lf = lk.join(both, keys, "left")
-    rf = rk.join(both, keys, "left")
-    matched = lf.filter(F.col("_matched").isNotNull()).drop("_matched").join(
-        rf.filter(F.col("_matched").isNotNull()).drop("_matched"), keys, "inner")
-    cols = matched.columns
-    parts = [matched]
+    pairs = left.join(right, keys, "inner")
+    parts = [pairs]
     if how in ("full", "left"):
-        unmatched = lf.filter(F.col("_matched").isNull()).drop("_matched").unionByName(left.filter(~joinable))
-        parts.append(_with_null_columns(unmatched, right, keys).select(*cols))
+        alone = left.join(right.select(*keys), keys, "left_anti")
+        parts.append(_with_null_columns(alone, right, keys).select(*pairs.columns))
     if how in ("full", "right"):
-        unmatched = rf.filter(F.col("_matched").isNull()).drop("_matched").unionByName(right.filter(~joinable))
-        parts.append(_with_null_columns(unmatched, left, keys).select(*cols))
+        alone = right.join(left.select(*keys), keys, "left_anti")
+        parts.append(_with_null_columns(alone, left, keys).select(*pairs.columns))
     return reduce(DataFrame.unionByName, parts)
 
 

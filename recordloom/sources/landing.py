@@ -72,7 +72,9 @@ class Landing:
         return parse_landing(self.raw(table), table)
 
     def valid(self, table: str) -> DataFrame:
-        return valid_records(self.parsed(table))
+        """Valid records, each once.  Copies are equal, so only valid ones need comparing."""
+        parser, layout, key = SOURCES[table]
+        return valid_records(parser(self.raw(table), layout)).dropDuplicates(key)
 
     @cached_property
     def sources(self) -> "Sources":
@@ -97,7 +99,7 @@ class Sources:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str) -> "Sources":
-        """Typed tables written by the load jobs under ``root``."""
+        """Typed tables written by the load jobs under ``root``, with :func:`sinks.append_new`."""
         return cls(*(spark.read.parquet(f"{root}/{name}") for name in TYPED_TABLES))
 
 

@@ -103,10 +103,11 @@ def parse_fixed_width_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return _typed_rows(raw, layout, ["file", "line_no"], [], is_blank(F.col("_text")))
 
 
-def _split_regex(separator: str) -> str:
-    # A separator followed by an even number of double quotes up to the end of the line
-    # lies outside any quoted field.
-    return "\\" + separator + r'(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+def _field_regex(separator: str) -> str:
+    # One field and the separator before it: quoted, if it starts with a quote that closes before the
+    # next separator or the end, else everything up to the next separator.
+    sep = "\\" + separator
+    return rf'(?s){sep}("[^"]*(?:""[^"]*)*"(?={sep}|\z)|[^{sep}]*)'
 
 
 def parse_delimited_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -122,7 +123,7 @@ def parse_delimited_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         from_latin1(F.col("_latin"), layout.codepage).alias("_text"))
     parts = text.select(
         "file", "line_no", "arrived_at", "_record", "_text",
-        F.split("_text", _split_regex(layout.separator), -1).alias("_parts"))
+        F.regexp_extract_all(F.concat(F.lit(layout.separator), "_text"), F.lit(_field_regex(layout.separator)), F.lit(1)).alias("_parts"))
     raw = []
     for i, f in enumerate(layout.fields):
         p = F.get(F.col("_parts"), i)

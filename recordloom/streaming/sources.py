@@ -2,8 +2,8 @@
 
 A landing table is a folder that receives Parquet files as legacy drops land; the file
 source reads new files in arrival order and never splits one file across micro-batches.
-A landing row can arrive twice; the copies share ``arrived_at``, so deduplication keeps
-only a watermark's worth of keys in state.
+A landing row can arrive twice, however far apart; the stream remembers the keys of the
+rows it has seen, so each counts once and no late file is taken for a copy.
 """
 
 from __future__ import annotations
@@ -26,10 +26,6 @@ FILE_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
-# How far arrivals may run out of order before a repeated landing row is no longer
-# recognised as a copy.
-DEDUP_DELAY = "14 days"
-
 TRANSACTION_COLUMNS = [
     "system", "file", "line_no", "arrived_at", "transid", "transtype", "transdate", "custid",
     "prodid", "quantity", "price", "discount", "returnid", "reason",
@@ -38,28 +34,21 @@ TRANSACTION_COLUMNS = [
 
 def landing_stream(spark: SparkSession, root: str, table: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of raw landing rows of ``table`` under ``root``."""
+    """Stream of raw landing rows of ``table``, which may be files or folders of part files under ``root``."""
     _, layout, _ = SOURCES[table]
     schema = FILE_SCHEMA if layout.record_length else LINE_SCHEMA
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
-
-
-def with_event_time(df: DataFrame) -> DataFrame:
-    """Add ``_event_time`` (arrived_at as TIMESTAMP) and a watermark on it."""
-    return df.withColumn("_event_time", F.col("arrived_at").cast("timestamp")).withWatermark(
-        "_event_time", DEDUP_DELAY)
+    return reader.parquet(f"{root}/{table}*")
 
 
 def parsed_stream(spark: SparkSession, root: str, table: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Parsed rows of one landing table, each landed record once."""
     parser, layout, key = SOURCES[table]
-    raw = with_event_time(landing_stream(spark, root, table, max_files_per_trigger))
-    raw = raw.dropDuplicatesWithinWatermark(["file"] if layout.record_length else key)
-    return parser(raw.drop("_event_time"), layout)
+    raw = landing_stream(spark, root, table, max_files_per_trigger)
+    return parser(raw.dropDuplicates(["file"] if layout.record_length else key), layout)
 
 
 def transaction_stream(spark: SparkSession, root: str,

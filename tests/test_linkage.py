@@ -57,3 +57,27 @@ def test_consolidation_plan_has_no_python_or_cartesian(spark, data_dir):
         assert bad not in plan
     # No global sort: the VIP top-k is a per-partition top-k, never a range shuffle.
     assert "rangepartitioning" not in plan
+
+
+def test_hot_key_is_split_in_an_outer_link(spark):
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        key = "if(id % 2 = 0, 0, id) as k"
+        left = spark.range(0, 20000, 1, 8).selectExpr(key, "uuid() as a")
+        right = spark.range(0, 60, 1, 8).selectExpr(key, "id as b")
+        linked = link(left, right, ["k"], "full", skew_safe=True)
+        rows = linked.collect()
+        plan = linked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 10000 * 30 + 30 + (10000 - 30)
+    assert "SortMergeJoin(skew=true)" in plan

@@ -93,6 +93,16 @@ def test_integer_fields(spark):
     assert bad == [(3, "bad_integer", "price"), (4, "bad_integer", "price")]
 
 
+def test_quote_inside_a_plain_field_is_text(spark):
+    # Made-up records with quotes that enclose no field.
+    lines = [b'1|A 5" B|C|D|E|F|00001', b'2|"A" B|C"|"D|E|F|00002', b'3|"A"|""|D|E|F|00003']
+    parsed = parse_landing(lines_df(spark, "b.dat", lines), "b_customer_lines")
+    rows = {r.custid: r for r in valid_records(parsed).collect()}
+    assert (rows[1].fname, rows[1].postcode) == ('A 5" B', "00001")
+    assert (rows[2].fname, rows[2].lname, rows[2].street_address) == ('"A" B', 'C"', '"D')
+    assert (rows[3].fname, rows[3].lname) == ("A", None)
+
+
 def test_delimited_rules(spark):
     # Made-up records; the last one is deliberately corrupted with an undefined byte.
     lines = [

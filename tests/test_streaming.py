@@ -170,3 +170,28 @@ def test_weekly_spend_matches_plain_weeks(spark, data_dir, scratch):
             else:
                 w[2] += 1
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_folder_landings_and_very_late_files_count_once(spark, scratch):
+    import datetime as dt
+
+    from landing_builder import A_TRANS_W, fixed_line, lines_df
+
+    def land(table, file, when):
+        # Made-up lines; each landing is a folder of part files.
+        if table.startswith("a"):
+            record = fixed_line({"transid": 1, "transtype": "PUR", "custid": 5, "quantity": 1, "price": 10}, A_TRANS_W, "iso-8859-1")
+        else:
+            record = b"1,P,10,1,2024-01-01,5"
+        lines_df(spark, file, [record], when).coalesce(1).write.mode("append").parquet(f"{scratch}/in/{table}.parquet")
+
+    out, ckpt, day = f"{scratch}/out", f"{scratch}/ckpt", dt.datetime(2025, 1, 6)
+    for table in ("a_transaction_lines", "b_transaction_lines"):
+        land(table, "new", day)
+    st.load_transactions(spark, f"{scratch}/in", out, ckpt)
+    for table in ("a_transaction_lines", "b_transaction_lines"):
+        land(table, "old", day - dt.timedelta(days=60))
+        land(table, "new", day)
+    st.load_transactions(spark, f"{scratch}/in", out, ckpt)
+    rows = sorted((r.system, r.file) for r in st.typed_transactions(spark, out).collect())
+    assert rows == [("A", "new"), ("A", "old"), ("B", "new"), ("B", "old")]
