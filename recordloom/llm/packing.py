@@ -24,8 +24,10 @@ PIECES = "start long, length long, ids array<int>, ids_crc32 long, doc_tokens lo
 
 #: Letters that case folding and normalisation treat alike in every Unicode version.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-#: Some 200 MB a process.
-_CACHED_WORDS = 800_000
+#: How the tokenizer file splits lower-case ASCII.
+_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
+#: Some 60 MB a process, which it keeps for its next tasks.
+_CACHED_WORDS = 250_000
 
 
 class WordIds(dict):
@@ -63,6 +65,8 @@ class WordIds(dict):
             ids = self.stem(word.lower())
         elif plain := _PLAIN.fullmatch(word):
             ids = self.stem(plain[1].lower()) + (self.stem(plain[2]) if plain[2] else b"")
+        elif word.isascii() and word.isprintable() and "<|" not in word:
+            ids = b"".join(map(self.stem, _SPLIT.findall(word.lower())))
         else:
             ids = b"".join([self.bytes[i] for i in self.tokenizer.encode(word, add_special_tokens=False).ids])
         if len(word) < 100:
@@ -143,5 +147,5 @@ def pack(
 
 
 def write_buckets(packed: DataFrame, path: str) -> None:
-    """Write the sequences with one folder per length, replacing what `path` held before."""
-    packed.write.mode("overwrite").partitionBy("length").parquet(path)
+    """Write the sequences with one folder per length to a new folder."""
+    packed.write.partitionBy("length").parquet(path)

@@ -30,7 +30,7 @@ from recordloom.llm.words import run_hashes, word_hashes
 COVER = (1, 5, 11, 24, 25, 27)
 PERIOD = 31
 _WORD = re.compile(rb"[^ \t-\r]+")
-_CHUNK = 4 << 20
+_CHUNK = 2 << 20
 _ENTRIES = "part int, hash binary, doc binary, place binary"
 _NAMES = ["part", "hash", "doc", "place"]
 

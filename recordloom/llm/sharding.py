@@ -117,5 +117,5 @@ def shard(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder per shard, rows in slot order, replacing what `path` held before."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.mode("overwrite").partitionBy("shard").parquet(path)
+    """Write one folder per shard, rows in slot order, to a new folder."""
+    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -34,7 +34,7 @@ def word_hashes(texts: list[str], lower: bool = False) -> tuple[np.ndarray, np.n
     ends = np.flatnonzero(data == 32)
     starts = np.concatenate([[0], ends[:-1] + 1])
     sizes = ends - starts + 1
-    offsets = np.arange(len(data)) - np.repeat(starts, sizes)
+    offsets = np.arange(len(data), dtype=np.int32) - np.repeat(starts.astype(np.int32), sizes)
     letters = (data.astype(np.uint64) + np.uint64(1)) * powers(np.uint64(0xD6E8FEB86659FD93), int(sizes.max()))[offsets]
     return mix(np.add.reduceat(letters, starts) + sizes.astype(np.uint64)), counts
 
