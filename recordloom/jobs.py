@@ -270,6 +270,76 @@ def sample_c_by_voivodship(spark: SparkSession, root: str) -> DataFrame:
     return _approx().stratified_sample(c, "voivodship", ["file", "offset"], 0.01).select(*c.columns)
 
 
+def golden_customers(spark: SparkSession, root: str) -> DataFrame:
+    from recordloom.plans.people import golden_customers as golden
+
+    return golden(_sources(spark, root))
+
+
+def _extracts():
+    from recordloom.plans import extracts
+
+    return extracts
+
+
+def extract_changes(spark: SparkSession, root: str) -> DataFrame:
+    return _extracts().extract_changes(Landing(spark, root))
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    return _extracts().customer_history(Landing(spark, root))
+
+
+def spend_by_residence(spark: SparkSession, root: str) -> DataFrame:
+    return _extracts().spend_by_residence(Landing(spark, root))
+
+
+def consolidated_delta(spark: SparkSession, root: str) -> DataFrame:
+    return _extracts().consolidated_delta(Landing(spark, root))
+
+
+# --- jobs that write their result; a rerun replaces it or adds nothing -----------------
+
+
+def write_consolidated(spark: SparkSession, root: str, out: str, p: cons.Thresholds = cons.DEFAULT) -> str:
+    """Consolidate the landings and write the table and its pipe-delimited export.
+
+    They go to new committed versions of ``out/consolidated`` and ``out/export``, which
+    take the place of earlier ones for readers.  Returns the folder of the table.
+    """
+    from recordloom.sources.sinks import delimited_lines, write_lines, write_table
+
+    folder = write_table(cons.consolidate_customers(_sources(spark, root), p), f"{out}/consolidated")
+    write_lines(delimited_lines(spark.read.parquet(folder)), f"{out}/export")
+    return folder
+
+
+def load_source(spark: SparkSession, root: str, table: str, out: str) -> None:
+    """Load one landing table: valid records to its typed table, invalid ones to ``out/quarantine``.
+
+    Only records that these tables do not hold yet are added.
+    """
+    from recordloom.sources.landing import SOURCES, invalid_records
+    from recordloom.sources.sinks import append_new
+
+    landing = Landing(spark, root)
+    _, layout, key = SOURCES[table]
+    append_new(landing.valid(table), f"{out}/{layout.name}", key)
+    append_new(invalid_records(landing.parsed(table), table), f"{out}/quarantine", ["file", "source", "position"])
+
+
+def write_history(spark: SparkSession, root: str, out: str) -> str:
+    """Write the customer history over all extracts landed so far, and the invalid records.
+
+    They go to new committed versions of ``out/history`` and ``out/history_quarantine``.
+    """
+    from recordloom.sources.sinks import write_table
+
+    landing = Landing(spark, root)
+    write_table(_extracts().quarantined_extracts(landing), f"{out}/history_quarantine")
+    return write_table(_extracts().customer_history(landing), f"{out}/history")
+
+
 # --- streaming jobs, run until every landed row is processed -------------------------
 
 

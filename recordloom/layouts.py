@@ -145,14 +145,5 @@ C_INFO = Layout(
     record_length=307,
 )
 
-# Landing table of each source, and the layout it holds.
-LANDINGS = {
-    "a_customer_lines": A_CUSTOMERS,
-    "a_transaction_lines": A_TRANSACTIONS,
-    "b_customer_lines": B_CUSTOMERS,
-    "b_transaction_lines": B_TRANSACTIONS,
-    "c_info_files": C_INFO,
-}
-
 # Widths of A customer name and address fields, which cut longer values short.
 A_IDENTITY_WIDTHS = {f: A_CUSTOMERS.field(f).width for f in IDENTITY if f != "postcode"}

@@ -43,6 +43,8 @@ def validation_summary(landing: Landing) -> DataFrame:
             F.count_if(F.col("_reason").isNotNull()).alias("invalid"),
             repeats.cast("bigint").alias("repeats"),
         )
+        if layout.record_length:
+            per_file = _with_empty_files(per_file, landing.raw(table))
         parts.append(per_file.select(
             F.lit(table).alias("source"), "file", "arrived_at", "records",
             (F.col("records") - F.col("skipped") - F.col("invalid")).alias("valid"),
@@ -51,6 +53,15 @@ def validation_summary(landing: Landing) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _with_empty_files(per_file: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the landed files without content, which have no record to count."""
+    zero = F.lit(0).cast("bigint")
+    empty = files.filter(F.length("content") == 0).groupBy("file").agg(
+        F.min("arrived_at").alias("arrived_at"), zero.alias("records"), zero.alias("skipped"), zero.alias("invalid"),
+        (F.count(F.lit(1)) - 1).alias("repeats"))
+    return per_file.unionByName(empty)
+
+
 def files_for_review(summary: DataFrame) -> DataFrame:
     """Files of the validation summary that hold at least one invalid record."""
     return summary.filter(F.col("invalid") > 0)

@@ -45,6 +45,15 @@ def valid_records(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("_skipped") & F.col("_reason").isNull()).drop(*BOOKKEEPING)
 
 
+def valid_once(raw: DataFrame, table: str) -> DataFrame:
+    """Valid records of landed rows in ``table``'s format, each once.
+
+    Copies are equal, so only valid ones need comparing.
+    """
+    parser, layout, key = SOURCES[table]
+    return valid_records(parser(raw, layout)).dropDuplicates(key)
+
+
 def invalid_records(parsed: DataFrame, source: str) -> DataFrame:
     """Quarantine rows: source, file, position, reason, field, record."""
     position = "offset" if "offset" in parsed.columns else "line_no"
@@ -72,9 +81,7 @@ class Landing:
         return parse_landing(self.raw(table), table)
 
     def valid(self, table: str) -> DataFrame:
-        """Valid records, each once.  Copies are equal, so only valid ones need comparing."""
-        parser, layout, key = SOURCES[table]
-        return valid_records(parser(self.raw(table), layout)).dropDuplicates(key)
+        return valid_once(self.raw(table), table)
 
     @cached_property
     def sources(self) -> "Sources":
