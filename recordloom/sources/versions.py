@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def new_version() -> str:
@@ -59,15 +60,17 @@ def current_folder(spark: SparkSession, path: str) -> str | None:
     return f"{path}/version={row[0]}" if row and row[0] else None
 
 
-def current_slot_folders(spark: SparkSession, path: str, slot: str) -> list[str]:
-    """For every value of ``slot`` (e.g. batch_id), the folder of its newest version.
+def current_slot_folders(spark: SparkSession, path: str, slot: str, first: int = 0,
+                         last: int | None = None) -> list[str]:
+    """For every value of ``slot`` (e.g. batch_id) from ``first`` to ``last``, the folder of its newest version.
 
     One small marker row per slot reaches the driver, never data.
     """
     markers = committed(spark, path)
     if markers is None:
         return []
-    rows = markers.groupBy(slot).agg({"committed": "max"}).collect()
+    wanted = F.col(slot) >= first if last is None else F.col(slot).between(first, last)
+    rows = markers.filter(wanted).groupBy(slot).agg({"committed": "max"}).collect()
     return [f"{path}/{slot}={r[0]}/version={r[1]}" for r in rows]
 
 

@@ -11,18 +11,16 @@ when read, so a batch writes only the customers it touched.
 
 from __future__ import annotations
 
-from typing import Callable, Iterator
+from typing import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from recordloom.functions.dates import a_date, b_date
 from recordloom.operators.spend import PURCHASE, RETURN, line_amount
 from recordloom.sources.versions import current_slot_folders, write_version
-from recordloom.streaming.sources import TRANSACTION_COLUMNS, transaction_stream
+from recordloom.streaming.sources import TRANSACTION_COLUMNS, parsed_stream, transaction_stream
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -49,9 +47,10 @@ def run(stream: DataFrame, write: BatchWriter, checkpoint: str, name: str,
     return writer.start()
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The committed rows of every micro-batch under ``path`` as one table."""
-    folders = current_slot_folders(spark, path, "batch_id")
+def read_batches(spark: SparkSession, path: str, schema: T.StructType,
+                 last: int | None = None, first: int = 0) -> DataFrame:
+    """The committed rows of the micro-batches ``first`` to ``last`` (by default all) under ``path`` as one table."""
+    folders = current_slot_folders(spark, path, "batch_id", first, last)
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders).select(*schema.names)
@@ -192,46 +191,44 @@ ALERTS = T.StructType([
     T.StructField("custid", T.LongType()), T.StructField("crossed_at", T.TimestampNTZType()),
     T.StructField("net_at_crossing", T.LongType()),
 ])
-ALERT_STATE = T.StructType([T.StructField("net", T.LongType()), T.StructField("crossed", T.BooleanType())])
-
+ARRIVALS = T.StructType([
+    T.StructField("custid", T.LongType()), T.StructField("arrived_at", T.TimestampNTZType()),
+    T.StructField("amount", T.LongType()),
+])
 
-def _alert_function(threshold: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        net, crossed = state.get if state.exists else (0, False)
-        if crossed:
-            return
-        frame = pd.concat(list(batches))
-        per_time = frame.groupby("arrived_at", sort=True)["amount"].sum()
-        running = net + per_time.cumsum()
-        over = running[running > threshold]
-        if len(over):
-            state.update((int(over.iloc[0]), True))
-            yield pd.DataFrame({"custid": [key[0]], "crossed_at": [over.index[0]],
-                                "net_at_crossing": [int(over.iloc[0])]})
-        else:
-            state.update((int(running.iloc[-1]), False))
 
-    return step
+def first_crossings(arrivals: DataFrame, threshold: int) -> DataFrame:
+    """Per custid the first arrival time after which its running amount passes ``threshold``."""
+    per_time = arrivals.groupBy("custid", "arrived_at").agg(F.sum("amount").alias("amount"))
+    so_far = Window.partitionBy("custid").orderBy("arrived_at")
+    over = per_time.withColumn("net", F.sum("amount").over(so_far)).filter(F.col("net") > threshold)
+    return over.groupBy("custid").agg(
+        F.min("arrived_at").alias("crossed_at"), F.min_by("net", "arrived_at").alias("net_at_crossing"))
 
 
 def spend_alerts(spark: SparkSession, root: str, out: str, checkpoint: str, threshold: int = 100000,
                  available_now: bool = True, max_files_per_trigger: int | None = None):
     """Emit, once per A custid, the arrival time at which its running net first passes
-    ``threshold``.  State per customer is its running net and whether it has crossed.
+    ``threshold``.
 
-    All lines of one landed file share its arrival time and arrive in one micro-batch,
-    so the running net is evaluated after each complete arrival time.
+    Each batch adds its net per customer and arrival time to ``out/arrivals``, so even a
+    wholesale account is a few rows.  The running net is then taken anew for the customers
+    of the batch that have no alert yet.
     """
-    stream = transaction_stream(spark, root, max_files_per_trigger)
-    counted = _counted(stream).filter(F.col("system") == "A").select(
-        "custid", "arrived_at", F.coalesce("amount", F.lit(0).cast("bigint")).alias("amount"))
-    alerts = counted.groupBy("custid").applyInPandasWithState(
-        _alert_function(threshold), ALERTS, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{out}/alerts", batch_id)
-
-    return run(alerts, write, f"{checkpoint}/spend_alerts", "spend_alerts", available_now)
+        arrivals = _counted(batch).groupBy("custid", "arrived_at").agg(
+            F.coalesce(F.sum("amount"), F.lit(0).cast("bigint")).alias("amount"))
+        _write_batch(arrivals, f"{out}/arrivals", batch_id)
+        # A batch that runs again must not see the alerts of its first run.
+        landed = read_batches(spark, f"{out}/arrivals", ARRIVALS, batch_id)
+        alerted = read_batches(spark, f"{out}/alerts", ALERTS, batch_id - 1)
+        touched = read_batches(spark, f"{out}/arrivals", ARRIVALS, batch_id, batch_id).select("custid").distinct()
+        open_customers = touched.join(alerted, "custid", "left_anti")
+        _write_batch(first_crossings(landed.join(open_customers, "custid", "left_semi"), threshold), f"{out}/alerts", batch_id)
+
+    stream = parsed_stream(spark, root, "a_transaction_lines", max_files_per_trigger).withColumn("system", F.lit("A"))
+    return run(stream, write, f"{checkpoint}/spend_alerts", "spend_alerts", available_now)
 
 
 def current_alerts(spark: SparkSession, out: str) -> DataFrame:
