@@ -390,7 +390,7 @@ def stream_consolidate(spark: SparkSession, root: str) -> DataFrame:
     from recordloom.streaming.consolidate import stream_consolidate as run
 
     out, ckpt = _stream_dirs(spark, "consolidate")
-    return spark.read.parquet(run(spark, root, out, ckpt))
+    return spark.read.parquet(f"{run(spark, root, out, ckpt)}/table")
 
 
 def income_prediction(spark: SparkSession, root: str) -> DataFrame:

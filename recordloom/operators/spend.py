@@ -15,14 +15,36 @@ from recordloom.layouts import IDENTITY
 PURCHASE = "PUR"
 RETURN = "RET"
 
+#: Amounts and totals end here and at its negative, so that no single line can stop a job.
+LARGEST = 2**63 - 1
+
 
 def line_amount(price: str = "price", quantity: str = "quantity") -> Column:
     """Price times quantity; NULL when either is NULL (the discount is not applied)."""
-    return F.col(price) * F.col(quantity)
+    beyond = F.when(F.signum(price) * F.signum(quantity) > 0, LARGEST).otherwise(-LARGEST)
+    known = F.col(price).isNotNull() & F.col(quantity).isNotNull()
+    # The lowest BIGINT counts as beyond the range: it has no negative.
+    return F.coalesce(F.nullif(F.try_multiply(price, quantity), F.lit(-LARGEST - 1)), F.when(known, beyond))
+
+
+def exact(amount: Column | str) -> Column:
+    """A BIGINT as a decimal, in which sums and differences don't overflow."""
+    return F.col(amount).cast("decimal(19,0)") if isinstance(amount, str) else amount.cast("decimal(19,0)")
+
+
+def whole(amount: Column) -> Column:
+    """A decimal sum as BIGINT, held at the largest or smallest amount."""
+    return F.when(amount > LARGEST, LARGEST).when(amount < -LARGEST, -LARGEST).otherwise(amount.cast("bigint"))
+
+
+def total(amount: Column | str) -> Column:
+    """Aggregate: the sum of BIGINT amounts, NULL without any."""
+    return whole(F.sum(exact(amount)))
 
 
-def _sum_or_zero(amount: Column) -> Column:
-    return F.coalesce(F.sum(amount), F.lit(0).cast("bigint"))
+def total_or_zero(amount: Column | str) -> Column:
+    """Aggregate: the sum of BIGINT amounts, 0 without any."""
+    return F.coalesce(total(amount), F.lit(0).cast("bigint"))
 
 
 def net_spend_a(a_transactions: DataFrame) -> DataFrame:
@@ -38,10 +60,10 @@ def net_spend_a(a_transactions: DataFrame) -> DataFrame:
         .filter(F.col("custid").isNotNull() & kind.isin(PURCHASE, RETURN))
         .groupBy("custid")
         .agg(
-            _sum_or_zero(F.when(kind == PURCHASE, amount)).alias("purchases"),
-            _sum_or_zero(F.when(kind == RETURN, amount)).alias("returns"),
+            total_or_zero(F.when(kind == PURCHASE, amount)).alias("purchases"),
+            total_or_zero(F.when(kind == RETURN, amount)).alias("returns"),
         )
-        .withColumn("net", F.col("purchases") - F.col("returns"))
+        .withColumn("net", whole(exact("purchases") - exact("returns")))
     )
 
 
@@ -51,7 +73,7 @@ def spend_b(b_transactions: DataFrame) -> DataFrame:
         b_transactions
         .filter(F.col("custid").isNotNull())
         .groupBy("custid")
-        .agg(_sum_or_zero(line_amount()).alias("sum_b"), F.count(F.lit(1)).alias("lines"))
+        .agg(total_or_zero(line_amount()).alias("sum_b"), F.count(F.lit(1)).alias("lines"))
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from recordloom.layouts import IDENTITY
 from recordloom.operators.linkage import link, source_of, surviving_id
 from recordloom.operators.selection import above, split_vips, top_k
-from recordloom.operators.spend import customer_totals_a, customer_totals_b, net_spend_a, spend_b
+from recordloom.operators.spend import customer_totals_a, customer_totals_b, exact, net_spend_a, spend_b, total, whole
 from recordloom.sources.landing import Sources
 
 OUTPUT_COLUMNS = [
@@ -56,21 +56,29 @@ def high_spenders_b(src: Sources, threshold: int = DEFAULT.transaction_threshold
     return above(totals_b(src), "sum_b", threshold)
 
 
-def identity_link_ab(src: Sources) -> DataFrame:
+def link_totals(totals_a: DataFrame, totals_b: DataFrame) -> DataFrame:
     """Every A total and B total linked by exact identity, before any threshold."""
-    a = totals_a(src).select(F.col("custid").alias("a_custid"), *IDENTITY, "preferred", "sum_a")
-    b = totals_b(src).select(F.col("custid").alias("b_custid"), *IDENTITY, "sum_b")
+    a = totals_a.select(F.col("custid").alias("a_custid"), *IDENTITY, "preferred", "sum_a")
+    b = totals_b.select(F.col("custid").alias("b_custid"), *IDENTITY, "sum_b")
     return link(a, b, skew_safe=True).select("a_custid", "b_custid", *IDENTITY, "preferred", "sum_a", "sum_b")
 
 
-def combined_spend(src: Sources) -> DataFrame:
+def identity_link_ab(src: Sources) -> DataFrame:
+    return link_totals(totals_a(src), totals_b(src))
+
+
+def combined_totals(linked: DataFrame) -> DataFrame:
     """Linked A and B totals with absent sides as 0 and purchases = A + B."""
     zero = F.lit(0).cast("bigint")
-    return identity_link_ab(src).select(
+    return linked.select(
         "a_custid", "b_custid", *IDENTITY, "preferred",
         F.coalesce("sum_a", zero).alias("sum_a"),
         F.coalesce("sum_b", zero).alias("sum_b"),
-    ).withColumn("purchases", F.col("sum_a") + F.col("sum_b"))
+    ).withColumn("purchases", whole(exact("sum_a") + exact("sum_b")))
+
+
+def combined_spend(src: Sources) -> DataFrame:
+    return combined_totals(identity_link_ab(src))
 
 
 def high_spenders_combined(src: Sources, threshold: int = DEFAULT.transaction_threshold) -> DataFrame:
@@ -78,20 +86,17 @@ def high_spenders_combined(src: Sources, threshold: int = DEFAULT.transaction_th
     return above(combined_spend(src), "purchases", threshold)
 
 
-def earners(src: Sources, income_threshold: int = DEFAULT.income_threshold) -> DataFrame:
-    return above(src.c_info, "est_income", income_threshold).drop("file", "offset", "arrived_at")
-
-
-def retained_and_removed(src: Sources, p: Thresholds = DEFAULT) -> tuple[DataFrame, DataFrame]:
-    return split_vips(earners(src, p.income_threshold), p.vip_income, p.max_reject)
+def retained_and_removed(c_info: DataFrame, p: Thresholds = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    earners = above(c_info, "est_income", p.income_threshold).drop("file", "offset", "arrived_at")
+    return split_vips(earners, p.vip_income, p.max_reject)
 
 
 def retained_earners(src: Sources, p: Thresholds = DEFAULT) -> DataFrame:
-    return retained_and_removed(src, p)[0]
+    return retained_and_removed(src.c_info, p)[0]
 
 
 def removed_vips(src: Sources, p: Thresholds = DEFAULT) -> DataFrame:
-    return retained_and_removed(src, p)[1]
+    return retained_and_removed(src.c_info, p)[1]
 
 
 def consolidate(spenders: DataFrame, retained: DataFrame) -> DataFrame:
@@ -112,8 +117,13 @@ def consolidate(spenders: DataFrame, retained: DataFrame) -> DataFrame:
 
 def consolidate_customers(src: Sources, p: Thresholds = DEFAULT) -> DataFrame:
     """The consolidated customer table (high spenders OR non-VIP high earners)."""
-    spenders = high_spenders_combined(src, p.transaction_threshold)
-    return consolidate(spenders, retained_earners(src, p))
+    return consolidate_totals(totals_a(src), totals_b(src), src.c_info, p)
+
+
+def consolidate_totals(totals_a: DataFrame, totals_b: DataFrame, c_info: DataFrame, p: Thresholds = DEFAULT) -> DataFrame:
+    """The consolidated customer table from customer records with their totals."""
+    spenders = above(combined_totals(link_totals(totals_a, totals_b)), "purchases", p.transaction_threshold)
+    return consolidate(spenders, retained_and_removed(c_info, p)[0])
 
 
 def top_earner(src: Sources, p: Thresholds = DEFAULT) -> DataFrame:
@@ -163,7 +173,7 @@ def consolidated_summary(consolidated: DataFrame) -> DataFrame:
     return consolidated.groupBy("source").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("id").alias("distinct_ids"),
-        F.sum("purchases").alias("purchases"),
+        total("purchases").alias("purchases"),
         F.sum("est_income").alias("est_income"),
         F.count("est_income").alias("with_income"),
     )
@@ -173,7 +183,7 @@ def spend_by_voivodship(consolidated: DataFrame) -> DataFrame:
     return consolidated.groupBy("voivodship").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("purchases").alias("spenders"),
-        F.sum("purchases").alias("purchases"),
+        total("purchases").alias("purchases"),
         F.count("est_income").alias("earners"),
         F.avg("est_income").cast("double").alias("avg_income"),
     )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordloom.layouts import IDENTITY
+from recordloom.operators.spend import total, total_or_zero
 from recordloom.plans.consolidation import DEFAULT, OUTPUT_COLUMNS, Thresholds, consolidate_customers
 from recordloom.plans.reports import transaction_dates
 from recordloom.sources.landing import Landing, Sources, invalid_records, parse_landing, valid_once
@@ -101,7 +102,7 @@ def spend_by_residence(landing: Landing) -> DataFrame:
     """
     lines = transaction_dates(landing.sources).filter(F.col("counted") & F.col("tdate").isNotNull())
     days = lines.groupBy("system", "custid", "tdate").agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("lines"))
+        total("amount").alias("amount"), F.count(F.lit(1)).alias("lines"))
     version = F.struct("version", F.to_date("valid_from").alias("since"), "voivodship")
     homes = customer_history(landing, "AB").groupBy("system", F.col("id").alias("custid")).agg(
         F.array_sort(F.collect_list(version)).alias("homes"))
@@ -110,7 +111,7 @@ def spend_by_residence(landing: Landing) -> DataFrame:
     return (
         days.join(homes, ["system", "custid"], "left")
         .groupBy("system", F.trunc("tdate", "month").alias("month"), home["voivodship"].alias("voivodship"))
-        .agg(F.coalesce(F.sum("amount"), F.lit(0).cast("bigint")).alias("amount"),
+        .agg(total_or_zero("amount").alias("amount"),
              F.sum("lines").alias("lines"), F.count_distinct("custid").alias("customers"))
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from recordloom.functions.text import trim_ws
 from recordloom.layouts import A_IDENTITY_WIDTHS, IDENTITY
 from recordloom.operators.components import connected_components
-from recordloom.operators.spend import net_spend_a, spend_b
+from recordloom.operators.spend import net_spend_a, spend_b, total
 from recordloom.plans.identity import identity_records
 from recordloom.session import ensure_checkpoint_dir
 from recordloom.sources.landing import Sources
@@ -68,7 +68,7 @@ def golden_customers(src: Sources) -> DataFrame:
 
     people = labels.join(fullest, "node").join(money, "node", "left").groupBy("label").agg(
         ids("A").alias("a_custids"), ids("B").alias("b_custids"), ids("C").alias("c_ids"),
-        F.min("fullest").alias("fullest"), F.sum("spend").alias("purchases"), F.max("income").alias("est_income"))
+        F.min("fullest").alias("fullest"), total("spend").alias("purchases"), F.max("income").alias("est_income"))
     return people.select(
         F.col("label.system").alias("source"), F.col("label.id").alias("id"), "a_custids", "b_custids", "c_ids",
         *[F.col(f"fullest.{c}").alias(c) for c in IDENTITY], "purchases", "est_income")

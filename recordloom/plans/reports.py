@@ -7,16 +7,10 @@ from pyspark.sql import functions as F
 
 from recordloom.functions.dates import a_date, b_date
 from recordloom.layouts import IDENTITY
-from recordloom.operators.spend import PURCHASE, RETURN, line_amount, net_spend_a, spend_b
+from recordloom.operators.spend import PURCHASE, RETURN, line_amount, net_spend_a, spend_b, total_or_zero
 from recordloom.sources.landing import Sources
 
 
-
-
-def _sum0(col):
-    return F.coalesce(F.sum(col), F.lit(0).cast("bigint"))
-
-
 def transaction_dates(src: Sources) -> DataFrame:
     """A and B transactions with system, calendar date and signed net amount.
 
@@ -73,7 +67,7 @@ def hot_customers(src: Sources, k: int = 10) -> DataFrame:
 def transaction_type_mix(a_transactions: DataFrame) -> DataFrame:
     return a_transactions.groupBy("transtype").agg(
         F.count(F.lit(1)).alias("lines"),
-        _sum0(line_amount()).alias("amount"),
+        total_or_zero(line_amount()).alias("amount"),
         F.count_distinct("custid").alias("customers"),
         F.count_if(F.col("custid").isNull()).alias("null_custid_lines"),
     )
@@ -82,14 +76,14 @@ def transaction_type_mix(a_transactions: DataFrame) -> DataFrame:
 def monthly_spend_by_system(src: Sources) -> DataFrame:
     t = transaction_dates(src).filter(F.col("counted") & F.col("tdate").isNotNull())
     return t.groupBy("system", F.trunc("tdate", "month").alias("month")).agg(
-        _sum0("amount").alias("amount"), F.count(F.lit(1)).alias("lines"))
+        total_or_zero("amount").alias("amount"), F.count(F.lit(1)).alias("lines"))
 
 
 def return_rate_by_product(a_transactions: DataFrame) -> DataFrame:
     kind = F.col("transtype")
     agg = a_transactions.filter(kind.isin(PURCHASE, RETURN)).groupBy("prodid").agg(
-        _sum0(F.when(kind == PURCHASE, F.col("quantity"))).alias("bought_qty"),
-        _sum0(F.when(kind == RETURN, F.col("quantity"))).alias("returned_qty"),
+        total_or_zero(F.when(kind == PURCHASE, F.col("quantity"))).alias("bought_qty"),
+        total_or_zero(F.when(kind == RETURN, F.col("quantity"))).alias("returned_qty"),
     )
     rate = F.when(F.col("bought_qty") != 0, F.col("returned_qty") / F.col("bought_qty"))
     return agg.withColumn("return_rate", rate.cast("double"))
@@ -98,7 +92,7 @@ def return_rate_by_product(a_transactions: DataFrame) -> DataFrame:
 def return_reasons(a_transactions: DataFrame) -> DataFrame:
     return a_transactions.filter(F.col("transtype") == RETURN).groupBy("reason").agg(
         F.count(F.lit(1)).alias("returns"),
-        _sum0(line_amount()).alias("amount"),
+        total_or_zero(line_amount()).alias("amount"),
         F.count_if(F.col("returnid") != F.lit("")).alias("with_returnid"),
     )
 
@@ -109,7 +103,7 @@ def orphan_transactions(src: Sources) -> DataFrame:
     def orphans(system: str, trans: DataFrame, customers: DataFrame) -> DataFrame:
         # Totals per custid first: a hot account collapses to one row before the join.
         per_id = trans.groupBy("custid").agg(
-            F.count(F.lit(1)).alias("lines"), _sum0(line_amount()).alias("amount"))
+            F.count(F.lit(1)).alias("lines"), total_or_zero(line_amount()).alias("amount"))
         known = customers.select("custid").distinct()
         return per_id.join(known, "custid", "left_anti").select(
             F.lit(system).alias("system"), "custid", "lines", "amount")
@@ -130,7 +124,7 @@ def top_products(src: Sources, k: int = 20) -> DataFrame:
     """The k products with the highest purchase value over A purchases and all B lines."""
     a = src.a_transactions.filter(F.col("transtype") == PURCHASE).select("prodid", line_amount().alias("amt"))
     b = src.b_transactions.select("prodid", line_amount().alias("amt"))
-    amounts = a.unionByName(b).groupBy("prodid").agg(_sum0("amt").alias("amount"))
+    amounts = a.unionByName(b).groupBy("prodid").agg(total_or_zero("amt").alias("amount"))
     top = amounts.orderBy(F.desc("amount"), F.asc("prodid")).limit(k)
     w = Window.orderBy(F.desc("amount"), F.asc("prodid"))
     return top.select("prodid", "amount", F.row_number().over(w).cast("bigint").alias("rank"))

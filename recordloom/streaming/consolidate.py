@@ -1,28 +1,23 @@
 """The consolidated customer table kept current as landings arrive.
 
-Customer extracts and C files stream into typed tables; transaction files stream into
-typed transactions.  After every transaction micro-batch the consolidation is rebuilt
-from the typed tables and published as a new version folder (table and export), so
-readers always see one complete, consistent version.  The rebuild reads per-customer
-state, and the thresholds and the VIP cap are global, so customers can enter, change
-source or leave between versions.
+Customer extracts and C files stream into typed tables; of the transaction files only
+each batch's net spend per customer is kept.  After every transaction micro-batch the
+consolidation is rebuilt from those sums, so no transaction is read twice, and published
+as a new version that holds the table and its export, so readers always see one complete
+and consistent result.  The thresholds and the VIP cap are global, so customers can enter,
+change source or leave between versions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from recordloom.plans.consolidation import DEFAULT, Thresholds, consolidate_customers
-from recordloom.sources.landing import SOURCES, Sources, valid_records
-from recordloom.sources.sinks import delimited_lines, write_lines, write_table
-from recordloom.streaming.jobs import (
-    _write_batch,
-    load_transactions,
-    read_batches,
-    run,
-    typed_transactions,
-)
+
+from recordloom.operators.spend import customer_totals_a, customer_totals_b
+from recordloom.plans.consolidation import DEFAULT, Thresholds, consolidate_totals
+from recordloom.sources.landing import SOURCES, valid_records
+from recordloom.sources.sinks import delimited_lines
+from recordloom.sources.versions import write_version
+from recordloom.streaming.jobs import _write_batch, current_spend, net_spend, read_batches, run
 from recordloom.streaming.sources import FILE_SCHEMA, LINE_SCHEMA, parsed_stream
 
 CUSTOMER_TABLES = {"a_customer_lines": "a_customers", "b_customer_lines": "b_customers",
@@ -47,34 +42,31 @@ def load_customers(spark: SparkSession, root: str, out: str, checkpoint: str, ta
                available_now)
 
 
-def typed_sources(spark: SparkSession, out: str) -> Sources:
-    """The typed tables written so far, as consolidation inputs."""
-    tables = {name: read_batches(spark, f"{out}/{name}", _typed_schema(spark, table))
-              for table, name in CUSTOMER_TABLES.items()}
-    trans = typed_transactions(spark, out)
-    a_trans = trans.filter(F.col("system") == "A").drop("system")
-    b_trans = trans.filter(F.col("system") == "B").select(
-        "file", "line_no", "arrived_at", "transid", "prodid", "price", "quantity", "transdate", "custid")
-    return Sources(tables["a_customers"], a_trans, tables["b_customers"], b_trans, tables["c_info"])
+def consolidated(spark: SparkSession, out: str, p: Thresholds = DEFAULT) -> DataFrame:
+    """The consolidated table from the customer tables and spend sums written so far."""
+    a_customers, b_customers, c_info = (
+        read_batches(spark, f"{out}/{name}", _typed_schema(spark, table)) for table, name in CUSTOMER_TABLES.items())
+    spend = current_spend(spark, out)
+    a = customer_totals_a(a_customers, spend.filter("system = 'A'"))
+    b = customer_totals_b(b_customers, spend.filter("system = 'B'").withColumnRenamed("net", "sum_b"))
+    return consolidate_totals(a, b, c_info, p)
 
 
 def publish(spark: SparkSession, out: str, p: Thresholds = DEFAULT) -> str:
-    """Rebuild the consolidated table from the typed tables and publish a new version.
+    """Publish a new version of ``out/consolidated``: ``table`` and its pipe-delimited ``export``."""
 
-    The table and its pipe-delimited export are committed versions of
-    ``out/consolidated`` and ``out/export``; readers switch to them at once.
-    """
-    table = consolidate_customers(typed_sources(spark, out), p)
-    folder = write_table(table, f"{out}/consolidated")
-    write_lines(delimited_lines(spark.read.parquet(folder)), f"{out}/export")
-    return folder
+    def write(folder: str) -> None:
+        consolidated(spark, out, p).write.parquet(f"{folder}/table")
+        delimited_lines(spark.read.parquet(f"{folder}/table")).write.option("lineSep", "\n").text(f"{folder}/export")
+
+    return write_version(spark, f"{out}/consolidated", write)
 
 
 def stream_consolidate(spark: SparkSession, root: str, out: str, checkpoint: str,
-                       p: Thresholds = DEFAULT) -> str:
-    """Bring every typed table up to date with the landings and publish the result.
+                       p: Thresholds = DEFAULT, max_files_per_trigger: int | None = None) -> str:
+    """Bring customers and spend up to date with the landings and publish the result.
 
-    Returns the folder of the last published version.
+    Returns the folder of the last published version, which holds ``table`` and ``export``.
     """
     published = []
 
@@ -83,7 +75,7 @@ def stream_consolidate(spark: SparkSession, root: str, out: str, checkpoint: str
 
     for table in CUSTOMER_TABLES:
         load_customers(spark, root, out, checkpoint, table)
-    load_transactions(spark, root, out, checkpoint, after_batch=after_batch)
+    net_spend(spark, root, out, checkpoint, max_files_per_trigger=max_files_per_trigger, after_batch=after_batch)
     if not published:
         published.append(publish(spark, out, p))
     return published[-1]

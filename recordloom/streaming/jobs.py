@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordloom.functions.dates import a_date, b_date
-from recordloom.operators.spend import PURCHASE, RETURN, line_amount
+from recordloom.operators.spend import PURCHASE, RETURN, exact, line_amount, total, total_or_zero, whole
 from recordloom.sources.versions import current_slot_folders, write_version
 from recordloom.streaming.sources import TRANSACTION_COLUMNS, parsed_stream, transaction_stream
 
@@ -60,10 +60,9 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def load_transactions(spark: SparkSession, root: str, out: str, checkpoint: str,
-                      available_now: bool = True, max_files_per_trigger: int | None = None,
-                      after_batch: Callable[[int], None] | None = None):
+                      available_now: bool = True, max_files_per_trigger: int | None = None):
     """Append typed A and B transactions to ``out/transactions`` and quarantine to
-    ``out/quarantine`` as files land; ``after_batch(batch_id)`` runs after each batch."""
+    ``out/quarantine`` as files land."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -76,8 +75,6 @@ def load_transactions(spark: SparkSession, root: str, out: str, checkpoint: str,
         _write_batch(valid, f"{out}/transactions", batch_id)
         _write_batch(bad, f"{out}/quarantine", batch_id)
         batch.unpersist()
-        if after_batch is not None:
-            after_batch(batch_id)
 
     stream = transaction_stream(spark, root, max_files_per_trigger)
     return run(stream, write, f"{checkpoint}/transactions", "load_transactions", available_now)
@@ -118,14 +115,18 @@ SPEND_DELTAS = T.StructType([
 
 
 def net_spend(spark: SparkSession, root: str, out: str, checkpoint: str,
-              available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Keep per-customer A net and B spend current: each batch appends its deltas."""
+              available_now: bool = True, max_files_per_trigger: int | None = None,
+              after_batch: Callable[[int], None] | None = None):
+    """Keep per-customer A net and B spend current: each batch appends its deltas;
+    ``after_batch(batch_id)`` runs after each batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         deltas = _counted(batch).groupBy("system", "custid").agg(
-            F.coalesce(F.sum("amount"), F.lit(0).cast("bigint")).alias("net"),
+            total_or_zero("amount").alias("net"),
             F.count(F.lit(1)).alias("lines"))
         _write_batch(deltas, f"{out}/spend_deltas", batch_id)
+        if after_batch is not None:
+            after_batch(batch_id)
 
     stream = transaction_stream(spark, root, max_files_per_trigger)
     return run(stream, write, f"{checkpoint}/net_spend", "net_spend", available_now)
@@ -135,7 +136,7 @@ def current_spend(spark: SparkSession, out: str) -> DataFrame:
     """Totals as of the last completed batch: the sum of all deltas."""
     deltas = read_batches(spark, f"{out}/spend_deltas", SPEND_DELTAS)
     return deltas.groupBy("system", "custid").agg(
-        F.sum("net").cast("bigint").alias("net"), F.sum("lines").cast("bigint").alias("lines"))
+        total("net").alias("net"), F.sum("lines").cast("bigint").alias("lines"))
 
 
 # --- weekly spend closed 28 days after the week ---------------------------------------
@@ -170,7 +171,7 @@ def weekly_spend(spark: SparkSession, root: str, out: str, checkpoint: str,
         on_time = F.col("arrived_at") < F.date_add("week_start", CLOSE_AFTER_DAYS).cast("timestamp_ntz")
         amount = F.when(is_a & (kind == RETURN), -line_amount()).otherwise(line_amount())
         deltas = dated.groupBy("system", "week_start").agg(
-            F.coalesce(F.sum(F.when(on_time, amount)), F.lit(0).cast("bigint")).alias("amount"),
+            total_or_zero(F.when(on_time, amount)).alias("amount"),
             F.count_if(on_time).alias("lines"),
             F.count_if(~on_time).alias("dropped_late"))
         _write_batch(deltas, f"{out}/week_deltas", batch_id)
@@ -182,7 +183,7 @@ def weekly_spend(spark: SparkSession, root: str, out: str, checkpoint: str,
 def current_weekly_spend(spark: SparkSession, out: str) -> DataFrame:
     deltas = read_batches(spark, f"{out}/week_deltas", WEEK_DELTAS)
     return deltas.groupBy("system", "week_start").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("amount", "lines", "dropped_late")])
+        *[total(c).alias(c) for c in ("amount", "lines", "dropped_late")])
 
 
 # --- first crossing of the spend threshold ---------------------------------------------
@@ -199,9 +200,9 @@ ARRIVALS = T.StructType([
 
 def first_crossings(arrivals: DataFrame, threshold: int) -> DataFrame:
     """Per custid the first arrival time after which its running amount passes ``threshold``."""
-    per_time = arrivals.groupBy("custid", "arrived_at").agg(F.sum("amount").alias("amount"))
+    per_time = arrivals.groupBy("custid", "arrived_at").agg(total("amount").alias("amount"))
     so_far = Window.partitionBy("custid").orderBy("arrived_at")
-    over = per_time.withColumn("net", F.sum("amount").over(so_far)).filter(F.col("net") > threshold)
+    over = per_time.withColumn("net", whole(F.sum(exact("amount")).over(so_far))).filter(F.col("net") > threshold)
     return over.groupBy("custid").agg(
         F.min("arrived_at").alias("crossed_at"), F.min_by("net", "arrived_at").alias("net_at_crossing"))
 
@@ -218,7 +219,7 @@ def spend_alerts(spark: SparkSession, root: str, out: str, checkpoint: str, thre
 
     def write(batch: DataFrame, batch_id: int) -> None:
         arrivals = _counted(batch).groupBy("custid", "arrived_at").agg(
-            F.coalesce(F.sum("amount"), F.lit(0).cast("bigint")).alias("amount"))
+            total_or_zero("amount").alias("amount"))
         _write_batch(arrivals, f"{out}/arrivals", batch_id)
         # A batch that runs again must not see the alerts of its first run.
         landed = read_batches(spark, f"{out}/arrivals", ARRIVALS, batch_id)

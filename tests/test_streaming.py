@@ -88,10 +88,18 @@ def test_weekly_spend_totals(spark, data_dir, scratch):
 
 def test_stream_consolidate_equals_batch(spark, data_dir, scratch):
     root = _root(data_dir)
-    path = stream_consolidate(spark, root, f"{scratch}/out", f"{scratch}/ckpt")
-    got = Counter(tuple(r) for r in spark.read.parquet(path).collect())
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for table in ("a_transaction_lines", "b_transaction_lines"):
+        _split_landing(root, landing, table, parts=1)
+    for table in ("a_customer_lines", "b_customer_lines", "c_info_files"):
+        os.symlink(f"{root}/{table}.parquet", f"{landing}/{table}.parquet")
+    stream_consolidate(spark, landing, f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1)
+    path = stream_consolidate(spark, landing, f"{scratch}/out", f"{scratch}/ckpt")  # restart
+    got = Counter(tuple(r) for r in spark.read.parquet(f"{path}/table").collect())
     want = Counter(tuple(r) for r in consolidate_customers(Landing(spark, root).sources).collect())
     assert got == want
+    assert spark.read.text(f"{path}/export").count() == sum(want.values())
 
 
 def _split_landing(src_root, dst_root, table, parts=5):
