@@ -1,11 +1,12 @@
 """Licence notices by an exact set-similarity join, and licence names by their words.
 
-Notices are short template texts. A block of a document matches a notice if it holds at
-least a given share of the notice's distinct words. The join puts the notices' words in one
-global order, rarest first. A block that meets the threshold must then hold one of a
-notice's first few words, so only such blocks are compared. The number of words that can
-still be shared after that position, and the block's length, rule out more before the
-exact count.
+Notices are short template texts. A document states a notice if a window of about the
+notice's length, a run of words that may cross line ends, holds at least a given share of
+the notice's distinct words. The join puts the notices' words in one global order, rarest
+first. A window that meets the threshold must then hold one of a notice's first few words,
+so only the places around such words are compared. The number of words that can still be
+shared after that position, and the length of the place, rule out more before the exact
+count over its windows.
 """
 
 from __future__ import annotations
@@ -42,8 +43,8 @@ NOTICES = {
 }
 
 _WORD = rb"0-9a-z\x80-\xff"
-#: Lower-cases A-Z and keeps digits, letters, line ends and all bytes from 0x80; the rest become spaces.
-_CLEAN = bytes(c if chr(c).isalnum() or c >= 0x80 or c == 10 else 32 for c in range(256)).lower()
+#: Lower-cases A-Z and keeps digits, letters and all bytes from 0x80; the rest, line ends too, become spaces.
+_CLEAN = bytes(c if chr(c).isalnum() or c >= 0x80 else 32 for c in range(256)).lower()
 _IS_WORD = np.array([c >= 0x80 or chr(c).isalnum() for c in range(256)])
 
 
@@ -52,7 +53,7 @@ def clean(text: str) -> bytes:
 
 
 def word_order(docs: DataFrame, notices: dict[str, str], text_column: str = "text") -> list[str]:
-    """The notices' words by the number of blocks of all documents that hold them, rarest first.
+    """The notices' words by the number of documents that hold them, rarest first.
 
     Only counts of the notices' own words reach the driver.
     """
@@ -62,9 +63,8 @@ def word_order(docs: DataFrame, notices: dict[str, str], text_column: str = "tex
         sums: dict[bytes, int] = dict.fromkeys(wanted, 0)
         for batch in bounded(batches, "text"):
             for text in texts(batch, "text"):
-                for block in clean(text).split(b"\n"):
-                    for word in wanted.intersection(block.split()):
-                        sums[word] += 1
+                for word in wanted.intersection(clean(text).split()):
+                    sums[word] += 1
         yield pa.RecordBatch.from_pydict({"word": [w.decode() for w in sums], "n": list(sums.values())})
 
     counts = docs.select(F.col(text_column).alias("text")).mapInArrow(count, "word string, n long")
@@ -72,6 +72,11 @@ def word_order(docs: DataFrame, notices: dict[str, str], text_column: str = "tex
     return sorted((word.decode() for word in wanted), key=lambda word: (seen.get(word, 0), word))
 
 
+def window_size(notice: str) -> int:
+    """Words of a window: those of the notice and a quarter more, for words put in between."""
+    return math.ceil(1.25 * len(clean(notice).split()))
+
+
 class NoticeIndex:
     """The first words of every notice in the global order, with what the length and positional filters need."""
 
@@ -83,31 +88,45 @@ class NoticeIndex:
             needed = max(1, math.ceil(threshold * len(words) - 1e-9))
             for position, word in enumerate(words[: len(words) - needed + 1]):
                 self.first[word].append((len(self.notices), position))
-            self.notices.append((label, frozenset(words), needed))
+            self.notices.append((label, frozenset(words), needed, window_size(notice)))
         self.keys = frozenset(self.first)
 
-    def match(self, block: bytes) -> list[tuple[str, float]]:
-        """Label and contained share of every notice that the block meets."""
-        words = block.split()
+    def match(self, words: list[bytes]) -> list[tuple[str, float]]:
+        """Label and largest share held by one window, of every notice that the text states."""
         if self.keys.isdisjoint(words):
             return []
-        held = set(words)
-        known = sorted(held & self.rank.keys(), key=self.rank.__getitem__)
-        found, tried = [], set()
-        for own, word in enumerate(known):
+        places: dict[int, list[list[int]]] = defaultdict(list)
+        for at, word in enumerate(words):
             for number, position in self.first.get(word, ()):
-                if number in tried:
-                    continue
-                tried.add(number)
-                label, notice, needed = self.notices[number]
-                # No earlier word is shared, so at most the words from here on are.
-                if min(len(known) - own, len(notice) - position) < needed:
-                    continue
-                shared = len(notice & held)
-                if shared >= needed:
-                    found.append((label, shared / len(notice)))
+                size, spans = self.notices[number][3], places[number]
+                # All windows that hold the word; those of words close to each other are one place.
+                if spans and at - size < spans[-1][1]:
+                    spans[-1][1:] = at + size, min(position, spans[-1][2])
+                else:
+                    spans.append([max(0, at - size + 1), at + size, position])
+        found = []
+        for number, spans in places.items():
+            share = max(self.share(number, words[start:end], position) for start, end, position in spans)
+            if share:
+                found.append((self.notices[number][0], share))
         return found
 
+    def share(self, number: int, place: list[bytes], position: int) -> float:
+        """Largest share of a notice that a window of the place holds, 0 if below the threshold.
+
+        `position` is that of the first word, in the global order, that both hold.
+        """
+        _, notice, needed, size = self.notices[number]
+        # No earlier word is shared, so at most the words from here on are.
+        if min(len(place), len(notice) - position) < needed or len(notice.intersection(place)) < needed:
+            return 0.0
+        best = 0
+        for start in range(max(1, len(place) - size + 1)):
+            shared = len(notice.intersection(place[start : start + size]))
+            if shared > best and shared >= needed:
+                best = shared
+        return best / len(notice)
+
 
 def phrase_pattern(phrase: str) -> re.Pattern:
     between = rb"[^" + _WORD + rb"]+"
@@ -129,7 +148,7 @@ def scan_licences(
     last_word, the smallest and largest word number (from 0) at which one starts, else
     null; base_labels, the phrases' labels; labels, those and the notices' labels, both
     distinct, sorted and joined by commas; score, 1 if a phrase stands, else the largest
-    share of a notice found in one block (a line), else 0. Words are runs of ASCII letters
+    share of a notice found in one window of words, else 0. Words are runs of ASCII letters
     and digits and of any other character from U+0080; A-Z count as a-z. A null text is an
     empty one. Rows are kept as they are, repeated ones too, and other columns are ignored.
     """
@@ -148,7 +167,7 @@ def scan_licences(
                         at = [m.start() for m in pattern.finditer(data)]
                         places += at
                         labels.update([label] * bool(at))
-                found = [hit for block in data.split(b"\n") for hit in index.match(block)]
+                found = index.match(data.split())
                 numbers = np.searchsorted(starts, sorted(places))
                 rows.append(
                     {

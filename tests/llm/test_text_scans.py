@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 from pyspark.sql import functions as F
 
@@ -49,11 +50,27 @@ def test_licences_match_a_plain_scan(spark):
         notices = set()
         for label, notice in licences.NOTICES.items():
             wanted = set(re.findall("[0-9a-z]+", notice.lower()))
-            if any(len(wanted & set(re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", block))) >= 0.8 * len(wanted) for block in text.split("\n")):
+            size = licences.window_size(notice)
+            if any(len(wanted & set(words[i : i + size])) >= 0.8 * len(wanted) for i in range(len(words))):
                 notices.add(label)
         assert row["labels"] == ",".join(sorted(notices | {label for _, label in places}))
 
 
+def test_notices_wrapped_over_lines(spark):
+    # Made-up files that state one notice each, in comments of several widths.
+    rows = []
+    for label, notice in licences.NOTICES.items():
+        for width in (20, 40, 75):
+            text = "\n".join(f" * {line}" for line in textwrap.wrap(f"Copyright by some authors of this file. {notice}. More text.", width))
+            rows.append((len(rows), text, label))
+    # The words of a notice, but scattered over a long line.
+    rows.append((len(rows), " and so on with other things ".join(licences.NOTICES["mpl-2.0"].split()), None))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    for row in licences.scan_licences(docs).join(docs, "doc_id").collect():
+        stated = set(row["labels"].split(",")) & set(licences.NOTICES)
+        assert row["label"] in stated if row["label"] else not stated, row
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     letters = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "mnopéü"}
