@@ -7,6 +7,10 @@ first. A window that meets the threshold must then hold one of a notice's first
 so only the places around such words are compared. The number of words that can still be
 shared after that position, and the length of the place, rule out more before the exact
 count over its windows.
+
+Notices of different licences share most of their words. So the words that tell one from
+the others, such as its name and version, are marked in the notice and must stand in the
+window too, in their order.
 """
 
 from __future__ import annotations
@@ -30,18 +34,21 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Notices in common use, by label.
+#: Notices in common use, by label. Deciding words are in square brackets.
 NOTICES = {
-    "apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "bsd-3-clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0",
-    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "mit-notice": "Released under the MIT License",
-    "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "apache-2.0": "Licensed under the [Apache License], Version [2.0]",
+    "bsd-3-clause": "[Redistribution and use in source and binary forms], with or without modification, are permitted provided that the following conditions are met",
+    "cc-by-4.0": "This work is licensed under a [Creative Commons Attribution] [4.0] International License",
+    "cc-by-nc-4.0": "Licensed under [CC BY-NC] [4.0]",
+    "gpl-3.0": "This work is licensed under the [GNU General Public License], version [3]",
+    "mit-notice": "Released under the [MIT License]",
+    "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and [associated documentation files]",
+    "mpl-2.0": "This Source Code Form is subject to the terms of the [Mozilla Public License], v. [2.0]",
 }
 
+#: Words that may stand between two deciding parts, since they don't change which licence is meant.
+BETWEEN = ("by", "cc", "gpl", "international", "licence", "license", "mpl", "public", "v", "version")
+
 _WORD = rb"0-9a-z\x80-\xff"
 #: Lower-cases A-Z and keeps digits, letters and all bytes from 0x80; the rest, line ends too, become spaces.
 _CLEAN = bytes(c if chr(c).isalnum() or c >= 0x80 else 32 for c in range(256)).lower()
@@ -77,6 +84,14 @@ def window_size(notice: str) -> int:
     return math.ceil(1.25 * len(clean(notice).split()))
 
 
+def deciding_pattern(notice: str) -> re.Pattern:
+    """Finds the notice's deciding parts in words joined by spaces; a number may follow a v, as in v3."""
+    parts = [clean(part).split() for part in re.findall(r"\[([^]]*)\]", notice)]
+    spelt = [b" ".join([b"v?" * (i == 0 and word.isdigit()) + re.escape(word) for i, word in enumerate(part)]) for part in parts]
+    between = rb" (?:(?:" + "|".join(BETWEEN).encode() + rb") )*"
+    return re.compile(rb"(?<![^ ])" + between.join(spelt) + rb"(?![^ ])")
+
+
 class NoticeIndex:
     """The first words of every notice in the global order, with what the length and positional filters need."""
 
@@ -88,7 +103,7 @@ class NoticeIndex:
             needed = max(1, math.ceil(threshold * len(words) - 1e-9))
             for position, word in enumerate(words[: len(words) - needed + 1]):
                 self.first[word].append((len(self.notices), position))
-            self.notices.append((label, frozenset(words), needed, window_size(notice)))
+            self.notices.append((label, frozenset(words), needed, window_size(notice), deciding_pattern(notice)))
         self.keys = frozenset(self.first)
 
     def match(self, words: list[bytes]) -> list[tuple[str, float]]:
@@ -112,18 +127,19 @@ class NoticeIndex:
         return found
 
     def share(self, number: int, place: list[bytes], position: int) -> float:
-        """Largest share of a notice that a window of the place holds, 0 if below the threshold.
+        """Largest share of a notice that a window of the place holds, 0 if none meets the threshold and has the deciding words.
 
         `position` is that of the first word, in the global order, that both hold.
         """
-        _, notice, needed, size = self.notices[number]
+        _, notice, needed, size, deciding = self.notices[number]
         # No earlier word is shared, so at most the words from here on are.
         if min(len(place), len(notice) - position) < needed or len(notice.intersection(place)) < needed:
             return 0.0
         best = 0
         for start in range(max(1, len(place) - size + 1)):
-            shared = len(notice.intersection(place[start : start + size]))
-            if shared > best and shared >= needed:
+            window = place[start : start + size]
+            shared = len(notice.intersection(window))
+            if shared > best and shared >= needed and deciding.search(b" ".join(window)):
                 best = shared
         return best / len(notice)
 
@@ -148,7 +164,8 @@ def scan_licences(
     last_word, the smallest and largest word number (from 0) at which one starts, else
     null; base_labels, the phrases' labels; labels, those and the notices' labels, both
     distinct, sorted and joined by commas; score, 1 if a phrase stands, else the largest
-    share of a notice found in one window of words, else 0. Words are runs of ASCII letters
+    share of a notice found in one window of words, else 0. Parts of a notice in square
+    brackets must stand in that window word for word. Words are runs of ASCII letters
     and digits and of any other character from U+0080; A-Z count as a-z. A null text is an
     empty one. Rows are kept as they are, repeated ones too, and other columns are ignored.
     """

@@ -51,7 +51,9 @@ def test_licences_match_a_plain_scan(spark):
         for label, notice in licences.NOTICES.items():
             wanted = set(re.findall("[0-9a-z]+", notice.lower()))
             size = licences.window_size(notice)
-            if any(len(wanted & set(words[i : i + size])) >= 0.8 * len(wanted) for i in range(len(words))):
+            windows = [words[i : i + size] for i in range(len(words))]
+            deciding = {"mit-notice": " mit license ", "cc-by-nc-4.0": " cc by nc 4 0 "}.get(label, "none of the others is in the parts")
+            if any(len(wanted & set(window)) >= 0.8 * len(wanted) and deciding in f" {' '.join(window)} " for window in windows):
                 notices.add(label)
         assert row["labels"] == ",".join(sorted(notices | {label for _, label in places}))
 
@@ -71,6 +73,29 @@ def test_notices_wrapped_over_lines(spark):
         assert row["label"] in stated if row["label"] else not stated, row
 
 
+def test_notices_of_similar_licences(spark):
+    # Made-up notices, each close in its words to one of another licence.
+    cases = {
+        "Released under the BSD License.": "",
+        "Released under the MIT License.": "mit-notice",
+        "Licensed under CC BY 4.0.": "",
+        "Licensed under CC BY-NC-SA 4.0.": "",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc-4.0",
+        "This work is licensed under the GNU General Public License, version 2": "",
+        "This work is licensed under the GNU Lesser General Public License, version 3": "",
+        "This work is licensed under the GNU General Public License (GPL) v3.": "gpl-3.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by-4.0",
+        "Licensed under the Apache License, Version 1.0": "",
+        "Licensed under the Apache License 2.0": "apache-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.0": "",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {row["doc_id"]: row["labels"] for row in licences.scan_licences(docs, phrases={}).collect()}
+    assert {text: found[i] for i, text in enumerate(cases)} == cases
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     letters = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "mnopéü"}
