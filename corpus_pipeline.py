@@ -17,8 +17,14 @@ from recordloom.session import ensure_checkpoint_dir, shared_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language (null text or no letter); name the language where it is missing."""
-    found = languages.identify(docs, languages.fit(docs))
+    """Drop documents without any language (null text or no letter); name the language where it is missing.
+
+    Languages are learned from the documents that name theirs. If none does, `lang` stays null.
+    """
+    model = languages.fit(docs)
+    if not model[0]:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = languages.identify(docs, model)
     return found.filter(F.col("lang_pred") != languages.UNKNOWN).select(
         *[F.coalesce("lang", "lang_pred").alias("lang") if name == "lang" else name for name in docs.columns]
     )
