@@ -30,15 +30,29 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     )
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """`docs` with _row, a number that each row has alone, in the order of doc_id.
+
+    It is doc_id itself unless rows share one or have none, as when a file was loaded twice.
+    Only then are the rows sorted and kept in a checkpoint, so that their numbers stay.
+    """
+    if docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    order = [F.col("doc_id").asc_nulls_last(), F.col("_row")]
+    placed = docs.withColumn("_row", F.monotonically_increasing_id())
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-copies."""
-    others = near_copies.near_copies(docs, percent=80).filter(~F.col("kept"))
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_ids(docs)
+    others = near_copies.near_copies(rows, percent=80, id_column="_row").filter(~F.col("kept"))
+    return rows.join(others.select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def passages_once(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 words that an earlier document holds, and drop documents of which nothing is left."""
-    cut = passages.remove_repeats(docs, window=50, layout=True).filter("n_removed = 0 or n_removed < n_words")
+    cut = passages.remove_repeats(with_row_ids(docs), window=50, layout=True, id_column="_row").filter("n_removed = 0 or n_removed < n_words")
     return cut.withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}).select(docs.columns)
 
 
