@@ -16,18 +16,24 @@ from recordloom.llm import languages, mixing, near_copies, packing, passages
 from recordloom.session import ensure_checkpoint_dir, shared_dir
 
 
+#: A text's language is certain if it has this share of the text, and the text this many characters.
+SURE_SHARE, SURE_LENGTH = 0.9, 200
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language (null text or no letter); name the language where it is missing.
+    """Drop documents without any language; name the language where it is missing or wrong.
 
-    Languages are learned from the documents that name theirs. If none does, `lang` stays null.
+    Only null texts and texts without a letter are dropped. Languages are learned from the
+    documents that name theirs. A certain finding replaces another name; an uncertain one
+    only fills a gap. If no document names its language, `lang` stays null.
     """
     model = languages.fit(docs)
     if not model[0]:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = languages.identify(docs, model)
-    return found.filter(F.col("lang_pred") != languages.UNKNOWN).select(
-        *[F.coalesce("lang", "lang_pred").alias("lang") if name == "lang" else name for name in docs.columns]
-    )
+    sure = (F.col("score") >= SURE_SHARE) & (F.length("text") >= SURE_LENGTH)
+    lang = F.when(sure, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred")).alias("lang")
+    return found.filter(F.col("lang_pred") != languages.UNKNOWN).select(*[lang if name == "lang" else name for name in docs.columns])
 
 
 def with_row_ids(docs: DataFrame) -> DataFrame:

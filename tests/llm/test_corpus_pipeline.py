@@ -14,6 +14,18 @@ def test_documents_without_language_labels_stay(spark):
     assert sorted(row["doc_id"] for row in kept) == [0, 1, 2]
 
 
+def test_certain_languages_replace_wrong_labels(spark):
+    rng = random.Random(9)
+    letters = {"aa": "abcdefgh", "bb": "mnopqrst"}
+    write = lambda lang, n: " ".join("".join(rng.choices(letters[lang], k=5)) for _ in range(n))
+    texts = [(write(lang, 60), lang) for lang in letters for _ in range(40)]
+    # A wrong label, none, and one that a text of two words can't refute.
+    texts += [(write("bb", 60), "aa"), (write("bb", 60), None), (write("bb", 2), "aa")]
+    docs = spark.createDataFrame([(i, text, lang, "a", len(text)) for i, (text, lang) in enumerate(texts)], SCHEMA)
+    found = {row["doc_id"]: row["lang"] for row in corpus_pipeline.known_languages(spark, docs, "").collect()}
+    assert [found[i] for i in range(len(texts))] == ["aa"] * 40 + ["bb"] * 40 + ["bb", "bb", "aa"]
+
+
 def test_repeated_rows_count_once(spark):
     rng = random.Random(7)
     write = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
