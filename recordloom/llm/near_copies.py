@@ -1,11 +1,9 @@
 """Groups of near-copies, found by an LSH forest and confirmed on full shingle sets.
 
 Each text is the set of its five-word shingles. A tree of the forest describes a set by a
-sequence of minimum hashes and puts all sets in the order of these sequences. The longer
-the common start of two neighbours, the more alike their sets. In most regions of a tree
-a common start of `DEPTH` hashes makes neighbours candidates; where many sets share it,
-the whole sequence has to agree. Neighbours, not all pairs, are linked, so the links grow
-with the number of sets.
+sequence of `DEPTH` minimum hashes and puts all sets in the order of these sequences. Two
+neighbours with the same sequence are candidates, however many sets share it. Neighbours,
+not all pairs, are linked, so the links grow with the number of sets.
 
 Candidates that hang together are then compared exactly. The sets are dealt into cells of
 bounded size, so that a large group takes more tasks, not a larger one. Within a cell, two
@@ -25,11 +23,10 @@ from recordloom.operators.components import link_components
 
 SHINGLE = 5
 TREES = 48
-DEPTH, FULL_DEPTH = 8, 9
-CROWD = 64
+DEPTH = 8
 #: Shingles of one block; a cell holds one block or two.
 BLOCK = 4 << 20
-_SEEDS = np.random.default_rng(20).integers(1, 1 << 32, (TREES * FULL_DEPTH, 2), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
+_SEEDS = np.random.default_rng(20).integers(1, 1 << 32, (TREES * DEPTH, 2), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
 
 def shingle_sets(batch: list[str]) -> list[np.ndarray]:
@@ -81,7 +78,7 @@ def describe(docs: DataFrame) -> DataFrame:
 def neighbours(sets: DataFrame) -> DataFrame:
     """Links a, b between candidates, from the columns id and forest."""
     spark = sets.sparkSession
-    width = 2 * FULL_DEPTH
+    width = 2 * DEPTH
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
     orders = sets.select("id", "forest", tree.alias("tree")).select(
         "tree", F.substring("forest", F.col("tree") * width + 1, F.lit(width)).alias("key"), "id"
@@ -94,12 +91,9 @@ def neighbours(sets: DataFrame) -> DataFrame:
             if not batch.num_rows:
                 continue
             table = pa.Table.from_batches([*([last] if last else []), batch])
-            keys = np.frombuffer(b"".join(table.column("key").to_pylist()), ">u2").reshape(-1, FULL_DEPTH)
+            keys = np.frombuffer(b"".join(table.column("key").to_pylist()), ">u2").reshape(-1, DEPTH)
             trees, ids = table.column("tree").to_numpy(), table.column("id").to_numpy()
-            shared = np.cumprod(keys[1:] == keys[:-1], axis=1).sum(1) * (trees[1:] == trees[:-1])
-            region = np.cumsum(np.concatenate([[True], shared < DEPTH])) - 1
-            needed = np.where(np.bincount(region)[region[1:]] > CROWD, FULL_DEPTH, DEPTH)
-            near = np.flatnonzero(shared >= needed)
+            near = np.flatnonzero((keys[1:] == keys[:-1]).all(1) & (trees[1:] == trees[:-1]))
             if last is None:
                 yield _links(ids[:1], ids[:1], trees[:1], table.column("key")[:1])
             yield _links(ids[near], ids[near + 1])
@@ -114,7 +108,7 @@ def neighbours(sets: DataFrame) -> DataFrame:
     across = [
         (left["a"], right["a"])
         for left, right in zip(ends, ends[1:])
-        if left["tree"] == right["tree"] and left["key"][: 2 * DEPTH] == right["key"][: 2 * DEPTH]
+        if left["tree"] == right["tree"] and left["key"] == right["key"]
     ]
     return swept.filter("tree is null").select("a", "b").union(spark.createDataFrame(across, "a long, b long"))
 

@@ -112,3 +112,21 @@ def test_search_finds_nearly_all_nearest(spark):
     assert hits >= 0.9 * 10 * len(found)
     few = nearest.search(df.limit(4), df.limit(1), k=10)
     assert few.count() == 3
+
+
+def test_sets_in_a_crowd_are_candidates_too(spark, monkeypatch):
+    rng = random.Random(8)
+    base = [str(rng.random()) for _ in range(150)]
+    texts = [" ".join(base[:at] + [f"w{i}"] + base[at + 1 :]) for i, at in enumerate(rng.choices(range(150), k=2000))]
+    sets = near_copies.describe(spark.createDataFrame(list(enumerate(texts)), "id long, text string")).checkpoint()
+    width = len(sets.first()["forest"]) // near_copies.TREES
+    monkeypatch.setattr(near_copies, "TREES", 1)
+    group = {row["id"]: row["id"] for row in sets.collect()}
+    for a, b in near_copies.neighbours(sets).collect():
+        old, new = group[a], group[b]
+        group = {i: new if label == old else label for i, label in group.items()}
+    # Sets that share the first eight hashes of the tree hang together, however many they are.
+    starts = {}
+    for row in sets.collect():
+        starts.setdefault(bytes(row["forest"][: min(16, width)]), set()).add(group[row["id"]])
+    assert len(starts) < 1000 and all(len(labels) == 1 for labels in starts.values())
