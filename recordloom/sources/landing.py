@@ -48,10 +48,11 @@ def valid_records(parsed: DataFrame) -> DataFrame:
 def valid_once(raw: DataFrame, table: str) -> DataFrame:
     """Valid records of landed rows in ``table``'s format, each once.
 
-    Copies are equal, so only valid ones need comparing.
+    Copies are removed before invalid records. Spark moves a filter past a projection by
+    copying the expressions it needs, so a filter right above the parser would parse each
+    record twice; none moves past the aggregation that removes copies.
     """
-    parser, layout, key = SOURCES[table]
-    return valid_records(parser(raw, layout)).dropDuplicates(key)
+    return valid_records(parse_landing(raw, table))
 
 
 def invalid_records(parsed: DataFrame, source: str) -> DataFrame:

@@ -156,3 +156,18 @@ def test_table_upper_case_equals_spark_upper(spark, codepage):
     row = spark.createDataFrame([(chars,)], "s string").select(
         F.upper("s").alias("spark"), upper(F.col("s"), codepage).alias("table")).first()
     assert row.spark == row.table == chars.upper()
+
+
+def test_generated_code_of_loads_compiles(spark, data_dir):
+    """Each parser fits into compiled code, whatever filter follows it."""
+    from recordloom.sources.landing import SOURCES, Landing
+
+    landing = Landing(spark, f"{data_dir}/sf0.001")
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        for table in SOURCES:
+            rows = landing.valid(table)
+            assert rows.filter(rows[rows.columns[3]].isNotNull()).count() > 0
+            rows.write.format("noop").mode("overwrite").save()
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
