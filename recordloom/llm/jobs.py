@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordloom.llm import fingerprints, languages, licences, mixing, near_copies, nearest, packing, passages, sharding, urls
+from recordloom.llm import byte_pairs, fingerprints, languages, licences, mixing, near_copies, nearest, packing, passages, sharding, urls
 from recordloom.llm.neighbours import with_next
 
 URL_RULES = [
@@ -110,3 +110,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     vectors = table(spark, folder, "embeddings")
     return nearest.search(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
+
+
+def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's byte-level tokens, as a count and a checksum, and a checksum of what they decode to."""
+    encoded = byte_pairs.encode(table(spark, folder, "documents"))
+    decoded = byte_pairs.checksums(byte_pairs.decode(encoded))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
