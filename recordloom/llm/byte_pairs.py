@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,10 @@ from recordloom.llm.batches import bounded, texts
 #: Contractions, words, numbers and other signs with the space before them, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NO_PAIR = 1 << 62
-_CACHED_PIECES = 200_000
+#: Children of a node of the segment tree; the lowest of so few is one fast call.
+_FAN = 16
+#: Some 50 MB a process, twice.
+_CACHED_PIECES = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,46 +42,46 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of one piece's tokens."""
     n = len(piece)
-    leaves = 1 << max(0, n - 2).bit_length()
+    if n < 2:
+        return [ranks[piece]] if n else []
+    rank_of = ranks.get
     # An entry is a pair's rank, then the position at which the pair begins.
-    tree = [_NO_PAIR] * (2 * leaves)
+    entries = [_NO_PAIR] * (n - 1)
     for i in range(n - 1):
-        rank = ranks.get(piece[i : i + 2])
+        rank = rank_of(piece[i : i + 2])
         if rank is not None:
-            tree[leaves + i] = rank << 32 | i
-    for node in range(leaves - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
+            entries[i] = rank << 32 | i
+    # Each level holds the lowest entry of every `_FAN` of the level before.
+    levels = [entries]
+    while len(levels[-1]) > _FAN:
+        below = levels[-1]
+        levels.append([min(below[i : i + _FAN]) for i in range(0, len(below), _FAN)])
     # A token begins at i and ends where the next one begins.
     after, before = list(range(1, n + 2)), list(range(-1, n))
-
-    def put(i: int, entry: int) -> None:
-        node = leaves + i
-        tree[node] = entry
-        while node > 1:
-            other = tree[node ^ 1]
-            if other < entry:
-                entry = other
-            node >>= 1
-            if tree[node] == entry:
-                return
-            tree[node] = entry
-
-    def pair(i: int) -> int:
-        middle = after[i]
-        rank = ranks.get(piece[i : after[middle]]) if middle < n else None
-        return _NO_PAIR if rank is None else rank << 32 | i
-
-    while tree[1] != _NO_PAIR:
-        i = tree[1] & 0xFFFFFFFF
+    while (lowest := min(levels[-1])) != _NO_PAIR:
+        i = lowest & 0xFFFFFFFF
         gone = after[i]
-        after[i] = after[gone]
-        before[after[gone]] = i
+        end = after[i] = after[gone]
+        before[end] = i
+        rank = rank_of(piece[i : after[end]]) if end < n else None
+        entries[i] = _NO_PAIR if rank is None else rank << 32 | i
+        changed = [i]
         if gone < n - 1:
-            put(gone, _NO_PAIR)
-        put(i, pair(i))
+            entries[gone] = _NO_PAIR
+            changed.append(gone)
         if i:
-            put(before[i], pair(before[i]))
+            left = before[i]
+            rank = rank_of(piece[left:end])
+            entries[left] = _NO_PAIR if rank is None else rank << 32 | left
+            changed.append(left)
+        if len(levels) > 1:
+            for at in changed:
+                for below, level in zip(levels, levels[1:]):
+                    at //= _FAN
+                    entry = min(below[at * _FAN : (at + 1) * _FAN])
+                    if level[at] == entry:
+                        break
+                    level[at] = entry
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i : after[i]]])
@@ -92,13 +97,18 @@ class PieceIds(dict):
 
         self.ranks = read_ranks(path)
         self.split = regex.compile(pattern).findall
+        #: What was remembered before the memory was last full.
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _CACHED_PIECES:
+            self.older = dict(self)
             self.clear()
-        data = piece.encode("utf-8", "surrogatepass")
-        known = self.ranks.get(data)
-        ids = np.array(merge(data, self.ranks) if known is None else [known], "<i4").tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            data = piece.encode("utf-8", "surrogatepass")
+            known = self.ranks.get(data)
+            ids = array("I", merge(data, self.ranks) if known is None else [known]).tobytes()
         if len(piece) < 100:
             self[piece] = ids
         return ids
@@ -132,13 +142,15 @@ def encode(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per document: its id, n_tokens and ids, the token ids of its whole text.
+    """One row per document: its id, n_tokens, ids, the token ids of its whole text, and ids_sha256.
 
     `ranks` is a file of tokens and their ids that holds every single byte; by default the
     one in the folder that TOKENIZER_DIR names. `pattern` says how a text is split; no
-    token reaches across a split, and strings of special tokens are ordinary text. A null
-    or empty text has no tokens. Repeated rows and rows without an id are encoded each,
-    other columns are ignored, and an empty table gives no rows.
+    token reaches across a split, and strings of special tokens are ordinary text.
+    ids_sha256 is the checksum of the ids as little-endian 32-bit numbers, in hexadecimal,
+    by which encodings compare. A null or empty text has no tokens. Repeated rows and rows
+    without an id are encoded each, other columns are ignored, and an empty table gives no
+    rows.
     """
     path = _ranks_path(ranks)
 
@@ -149,11 +161,12 @@ def encode(
             counts = np.array([len(ids) // 4 for ids in data], np.int64)
             offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
             ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(data), "<i4")))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts), ids], ["id", "n_tokens", "ids"])
+            checksums = pa.array([sha256(own).hexdigest() for own in data], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts), ids, checksums], ["id", "n_tokens", "ids", "ids_sha256"])
 
     kept = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = kept.schema["id"].dataType.simpleString()
-    return kept.mapInArrow(run, f"id {kind}, n_tokens long, ids array<int>").withColumnRenamed("id", id_column)
+    return kept.mapInArrow(run, f"id {kind}, n_tokens long, ids array<int>, ids_sha256 string").withColumnRenamed("id", id_column)
 
 
 def decode(encoded: DataFrame, ranks: str | None = None, ids_column: str = "ids") -> DataFrame:
@@ -185,13 +198,3 @@ def _lists(ids: pa.ListArray):
     for known, start, end in zip(ids.is_valid().to_pylist(), offsets, offsets[1:]):
         yield values[start:end] if known else None
 
-
-def checksums(encoded: DataFrame, ids_column: str = "ids", name: str = "ids_sha256") -> DataFrame:
-    """`encoded` with the SHA-256, in hexadecimal, of the ids as little-endian 32-bit numbers in the column `name`."""
-    from hashlib import sha256
-
-    @F.arrow_udf("string")
-    def checksum(ids: pa.Array) -> pa.Array:
-        return pa.array([None if own is None else sha256(own.astype("<i4").tobytes()).hexdigest() for own in _lists(ids)], pa.string())
-
-    return encoded.withColumn(name, checksum(F.col(ids_column)))

@@ -115,5 +115,4 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's byte-level tokens, as a count and a checksum, and a checksum of what they decode to."""
     encoded = byte_pairs.encode(table(spark, folder, "documents"))
-    decoded = byte_pairs.checksums(byte_pairs.decode(encoded))
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_pairs.decode(encoded).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -2,6 +2,7 @@
 
 import os
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -45,14 +46,12 @@ def test_documents_encode_like_tiktoken_and_decode_to_themselves(spark):
     other = tiktoken.Encoding("test", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
     docs = spark.createDataFrame([*enumerate(TEXTS), (None, "x y")], "doc_id long, text string").selectExpr("*", "'x' as ids", "1 as id")
     encoded = byte_pairs.encode(docs)
-    rows = byte_pairs.checksums(byte_pairs.decode(encoded.selectExpr("*", "7 as decoded", "8 as rest"))).collect()
+    rows = byte_pairs.decode(encoded.selectExpr("*", "7 as decoded", "8 as rest")).collect()
     assert len(rows) == len(TEXTS) + 1
     for row in rows:
         text = "x y" if row["doc_id"] is None else TEXTS[row["doc_id"]] or ""
         assert row["ids"] == other.encode_ordinary(text) and row["n_tokens"] == len(row["ids"])
         assert bytes(row["decoded"]).decode() == text and row["rest"] == 8
-        from hashlib import sha256
-
         assert row["ids_sha256"] == sha256(np.array(row["ids"], "<u4").tobytes()).hexdigest()
 
 
