@@ -6,7 +6,10 @@ the landings it needs and returns its result as a DataFrame; nothing is collecte
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordloom.plans import consolidation as cons
 from recordloom.sources.landing import Landing
@@ -304,8 +307,8 @@ def consolidated_delta(spark: SparkSession, root: str) -> DataFrame:
 def write_consolidated(spark: SparkSession, root: str, out: str, p: cons.Thresholds = cons.DEFAULT) -> str:
     """Consolidate the landings and write the table and its pipe-delimited export.
 
-    They go to new committed versions of ``out/consolidated`` and ``out/export``, which
-    take the place of earlier ones for readers.  Returns the folder of the table.
+    They take the place of an earlier run's ``out/consolidated`` and ``out/export``.
+    Returns the folder of the table.
     """
     from recordloom.sources.sinks import delimited_lines, write_lines, write_table
 
@@ -314,6 +317,39 @@ def write_consolidated(spark: SparkSession, root: str, out: str, p: cons.Thresho
     return folder
 
 
+def write_consolidated_delta(spark: SparkSession, root: str, out: str, p: cons.Thresholds = cons.DEFAULT,
+                             day: dt.date | None = None, previous: dt.date | None = None) -> str:
+    """Write what changed in the consolidated table from ``previous`` to ``day`` to ``out/consolidated_delta``.
+
+    A rerun replaces the changes.  The dates are those of
+    :func:`recordloom.plans.extracts.consolidated_delta`.  Returns the folder.
+    """
+    from recordloom.sources.sinks import write_table
+
+    changes = _extracts().consolidated_delta(Landing(spark, root), p, day, previous)
+    return write_table(changes, f"{out}/consolidated_delta")
+
+
+def write_transcoded(spark: SparkSession, root: str, out: str) -> list[str]:
+    """Write the records of every source as UTF-8 text, a folder ``out/<landing table>`` each.
+
+    A file of text has one record a line, in the order of the landed files and positions.
+    Line breaks inside a record (C records may hold some) are written as spaces, since
+    downstream tools read by line; :func:`transcode_to_utf8` has the records untouched.
+    Returns the folders.
+    """
+    from recordloom.plans.quality import transcode_source
+    from recordloom.sources.landing import SOURCES
+    from recordloom.sources.sinks import write_lines
+
+    folders = []
+    for table in SOURCES:
+        records = transcode_source(Landing(spark, root), table)
+        ordered = records.repartitionByRange("file", "position").sortWithinPartitions("file", "position")
+        folders.append(write_lines(ordered.select(F.translate("text", "\r\n", "  ").alias("text")), f"{out}/{table}"))
+    return folders
+
+
 def load_source(spark: SparkSession, root: str, table: str, out: str) -> None:
     """Load one landing table: valid records to its typed table, invalid ones to ``out/quarantine``.
 
@@ -331,7 +367,7 @@ def load_source(spark: SparkSession, root: str, table: str, out: str) -> None:
 def write_history(spark: SparkSession, root: str, out: str) -> str:
     """Write the customer history over all extracts landed so far, and the invalid records.
 
-    They go to new committed versions of ``out/history`` and ``out/history_quarantine``.
+    They take the place of an earlier run's ``out/history`` and ``out/history_quarantine``.
     """
     from recordloom.sources.sinks import write_table
 

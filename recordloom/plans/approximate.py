@@ -53,12 +53,12 @@ def frequent_products(src: Sources, min_share: float = 0.002) -> DataFrame:
     """Products holding at least ``min_share`` of all A and B transaction lines.
 
     Line counts per product are combined map-side, so the shuffle carries one row per
-    product and task; the grand total is a scalar subquery.  The shares are exact,
-    which is within any error bound.
+    product and task; the grand total is a scalar subquery over the same counts.  The shares are
+    exact, which is within any error bound.
     """
     lines = src.a_transactions.select("prodid").unionByName(src.b_transactions.select("prodid"))
-    total = lines.select(F.count(F.lit(1))).scalar()
     counts = lines.groupBy("prodid").agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.select(F.sum("_n")).scalar()
     return counts.select("prodid", (F.col("_n") / total).cast("double").alias("share")).filter(
         F.col("share") >= F.lit(min_share))
 

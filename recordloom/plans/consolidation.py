@@ -233,12 +233,13 @@ def threshold_sweep(src: Sources, spend_thresholds: list[int] = SWEEP_SPEND,
         spend_aggs += [F.count_if(over & has_a).alias(f"sa_{t}"), F.count_if(over & ~has_a).alias(f"sb_{t}")]
     spend_keys = spend.groupBy(*IDENTITY).agg(*spend_aggs)
 
-    tagged = []
-    for i in income_thresholds:
-        kept = retained_earners(src, Thresholds(i, 0, vip_income, max_reject))
-        tagged.append(kept.select(*IDENTITY, F.lit(i).alias("_income")))
-    earn_keys = reduce(DataFrame.unionByName, tagged).groupBy(*IDENTITY).agg(
-        *[F.count_if(F.col("_income") == F.lit(i)).alias(f"e_{i}") for i in income_thresholds])
+    # The VIPs above any threshold are the first of the same ranking, so one ranking serves all: an id is
+    # a VIP for a threshold if one of its ranked incomes is above it.
+    ranked = top_k(above(src.c_info, "est_income", vip_income), [F.desc("est_income"), F.asc("id")], max_reject)
+    vips = ranked.groupBy("id").agg(F.max("est_income").alias("_vip"))
+    earners = above(src.c_info, "est_income", min(income_thresholds)).join(F.broadcast(vips), "id", "left")
+    kept = lambda i: (F.col("est_income") > i) & ~F.coalesce(F.col("_vip") > i, F.lit(False))
+    earn_keys = earners.groupBy(*IDENTITY).agg(*[F.count_if(kept(i)).alias(f"e_{i}") for i in income_thresholds])
 
     joined = link(spend_keys, earn_keys)
     z = F.lit(0).cast("bigint")

@@ -132,9 +132,11 @@ def sources_as_of(landing: Landing, day: dt.date) -> Sources:
     return Sources(extract("A"), landed("a_transaction_lines"), extract("B"), landed("b_transaction_lines"), extract("C"))
 
 
-def newest_dates(landing: Landing) -> list[dt.date]:
-    """The newest two extract dates of all systems together, newest first."""
+def newest_dates(landing: Landing, until: dt.date | None = None) -> list[dt.date]:
+    """The newest two extract dates of all systems together, up to ``until`` if given, newest first."""
     dates = reduce(DataFrame.union, [landing.raw(table).select("extract_date") for table, _ in EXTRACTS.values()])
+    if until is not None:
+        dates = dates.filter(F.col("extract_date") <= F.lit(until))
     return [r[0] for r in dates.distinct().orderBy(F.desc("extract_date")).limit(2).collect()]
 
 
@@ -150,13 +152,13 @@ def consolidated_delta(landing: Landing, p: Thresholds = DEFAULT, day: dt.date |
                        previous: dt.date | None = None) -> DataFrame:
     """What changes in the consolidated table between ``previous`` and ``day``.
 
-    By default these are the newest two extract dates.  Without an earlier date, the old
-    table is empty.
+    By default ``day`` is the newest extract date and ``previous`` the newest one before
+    ``day``.  Without an earlier extract, the old table is empty.
     """
-    newest = newest_dates(landing)
     if day is None:
-        day = newest[0] if newest else dt.date.min
-        previous = previous or (newest[1] if len(newest) > 1 else None)
+        day = next(iter(newest_dates(landing)), dt.date.min)
+    if previous is None:
+        previous = next((date for date in newest_dates(landing, day) if date < day), None)
     new = consolidate_customers(sources_as_of(landing, day), p).select(OUTPUT_COLUMNS)
     old = new.limit(0) if previous is None else consolidate_customers(sources_as_of(landing, previous), p).select(OUTPUT_COLUMNS)
     return table_changes(old, new)

@@ -67,29 +67,22 @@ def files_for_review(summary: DataFrame) -> DataFrame:
     return summary.filter(F.col("invalid") > 0)
 
 
-def transcode_to_utf8(landing: Landing) -> DataFrame:
-    """Every distinct landed record as Unicode text, otherwise untouched.
+def transcode_source(landing: Landing, table: str) -> DataFrame:
+    """file, position and text of every distinct record landed in ``table``, otherwise untouched.
 
     Lines lose one trailing CR; C files are cut into 307-byte records (plus any partial
     tail).  Nothing is trimmed or re-cased, and blank lines stay.
     """
-    parts = []
-    for table, (_, layout, _) in SOURCES.items():
-        raw = landing.raw(table)
-        if layout.record_length:
-            records = frame_records(raw.dropDuplicates(["file"]), layout.record_length)
-            text = decode(F.col("record"), layout.codepage)
-            part = records.select("file", F.col("offset").alias("position"), text.alias("text"))
-        else:
-            lines = raw.dropDuplicates(LINE_KEY)
-            text = from_latin1(strip_cr(latin1(F.col("record"))), layout.codepage)
-            part = lines.select("file", F.col("line_no").alias("position"), text.alias("text"))
-        parts.append(part.select(F.lit(table).alias("source"), "file", "position", "text"))
-    return reduce(DataFrame.unionByName, parts)
-
+    _, layout, _ = SOURCES[table]
+    raw = landing.raw(table)
+    if layout.record_length:
+        records = frame_records(raw.dropDuplicates(["file"]), layout.record_length)
+        return records.select("file", F.col("offset").alias("position"), decode(F.col("record"), layout.codepage).alias("text"))
+    text = from_latin1(strip_cr(latin1(F.col("record"))), layout.codepage)
+    return raw.dropDuplicates(LINE_KEY).select("file", F.col("line_no").alias("position"), text.alias("text"))
 
-def write_transcoded(transcoded: DataFrame, path: str) -> str:
-    """Write transcoded records as UTF-8 Parquet, one folder per source, as a new version."""
-    from recordloom.sources.sinks import write_table
 
-    return write_table(transcoded, path, partition_by=["source"])
+def transcode_to_utf8(landing: Landing) -> DataFrame:
+    """The records of all five sources as Unicode text (see :func:`transcode_source`)."""
+    return reduce(DataFrame.unionByName, [
+        transcode_source(landing, table).select(F.lit(table).alias("source"), "*") for table in SOURCES])

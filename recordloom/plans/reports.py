@@ -50,16 +50,18 @@ def late_arrivals(src: Sources, days: int = 14) -> DataFrame:
 def hot_customers(src: Sources, k: int = 10) -> DataFrame:
     """Top-k custids by line count per system, with their share of all lines.
 
-    Line counts per custid are map-side combined; the top-k per system uses a per-group
-    limit before the final ranking; the per-system total is a small aggregate.
+    Lines are counted once per custid, NULL included; the per-system totals are sums of
+    these counts. NULL is ranked last rather than filtered out, since the filter would
+    make the counts differ from those behind the totals, and Spark would parse all lines
+    a second time.
     """
     lines = src.a_transactions.select(F.lit("A").alias("system"), "custid").unionByName(
         src.b_transactions.select(F.lit("B").alias("system"), "custid"))
-    totals = lines.groupBy("system").agg(F.count(F.lit(1)).alias("_all"))
-    counts = lines.filter(F.col("custid").isNotNull()).groupBy("system", "custid").agg(
-        F.count(F.lit(1)).alias("lines"))
-    w = Window.partitionBy("system").orderBy(F.desc("lines"), F.asc("custid"))
-    top = counts.withColumn("rank", F.row_number().over(w).cast("bigint")).filter(F.col("rank") <= k)
+    counts = lines.groupBy("system", "custid").agg(F.count(F.lit(1)).alias("lines"))
+    totals = counts.groupBy("system").agg(F.sum("lines").alias("_all"))
+    w = Window.partitionBy("system").orderBy(F.col("custid").isNull(), F.desc("lines"), F.asc("custid"))
+    top = counts.withColumn("rank", F.row_number().over(w).cast("bigint")).filter(
+        (F.col("rank") <= k) & F.col("custid").isNotNull())
     return top.join(F.broadcast(totals), "system").select(
         "system", "custid", "lines", (F.col("lines") / F.col("_all")).cast("double").alias("share"), "rank")
 

@@ -142,24 +142,30 @@ def parse_delimited_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+#: Records that travel as one piece when files are dealt to tasks; about a megabyte.
+PIECE_RECORDS = 4096
+
+
 def frame_records(files: DataFrame, record_length: int) -> DataFrame:
     """Cut whole files (``file, arrived_at, content``) into fixed-length records.
 
     Returns ``file, offset, arrived_at, record`` with one row per record; a shorter
-    trailing piece is kept as a partial record.  Work is per file, so it spreads over the
-    cluster with the files.
+    trailing piece is kept as a partial record.  Files are first cut into pieces of
+    whole records and these are dealt out, so many tasks share one large file.
     """
-    size = F.length("content")
-    offsets = F.when(
-        size > 0, F.sequence(F.lit(0), size - 1, F.lit(record_length))
-    ).otherwise(F.array().cast("array<int>"))
-    return files.select(
-        "file", "arrived_at", "content", F.explode(offsets).alias("offset")
-    ).select(
+
+    def starts(size: Column, step: int) -> Column:
+        return F.explode(F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(step))).otherwise(F.array().cast("array<int>")))
+
+    piece = record_length * PIECE_RECORDS
+    pieces = files.select("file", "arrived_at", "content", starts(F.length("content"), piece).alias("start")).select(
+        "file", "arrived_at", "start", F.substring("content", F.col("start") + 1, F.lit(piece)).alias("piece"))
+    dealt = pieces.repartition("file", "start")
+    return dealt.select("file", "arrived_at", "start", "piece", starts(F.length("piece"), record_length).alias("at")).select(
         "file",
-        F.col("offset").cast("bigint").alias("offset"),
+        (F.col("start") + F.col("at")).cast("bigint").alias("offset"),
         "arrived_at",
-        F.substring("content", F.col("offset") + 1, F.lit(record_length)).alias("record"),
+        F.substring("piece", F.col("at") + 1, F.lit(record_length)).alias("record"),
     )
 
 

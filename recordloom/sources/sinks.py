@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from recordloom.plans.consolidation import OUTPUT_COLUMNS
-from recordloom.sources.versions import write_version
+from recordloom.sources.folders import replace_folder
 
 
 def delimited_value(col: Column, is_text: bool) -> Column:
@@ -31,25 +31,21 @@ def delimited_lines(df: DataFrame, columns: list[str] = OUTPUT_COLUMNS, sep: str
 def write_lines(lines: DataFrame, path: str) -> str:
     """Write a folder of UTF-8 text part files, one line per record, no header.
 
-    Each run writes a new committed version under ``path`` (see
-    :mod:`recordloom.sources.versions`), which replaces the previous one for readers;
-    nothing is appended to an earlier run's output and nothing is deleted.  Returns the
-    folder written.
+    The folder replaces the one of an earlier run (see :mod:`recordloom.sources.folders`),
+    so any reader of ``path`` gets each line once.  Returns ``path``.
     """
-    return write_version(lines.sparkSession, path,
-                         lambda folder: lines.write.mode("errorifexists").option("lineSep", "\n").text(folder))
+    return replace_folder(lines.sparkSession, path,
+                          lambda folder: lines.write.option("lineSep", "\n").text(folder))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write a typed Parquet table as a new committed version under ``path``."""
+    """Write a typed Parquet table that replaces the one of an earlier run.  Returns ``path``."""
 
     def write(folder: str) -> None:
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
         writer.parquet(folder)
 
-    return write_version(df.sparkSession, path, write)
+    return replace_folder(df.sparkSession, path, write)
 
 
 def append_new(df: DataFrame, path: str, key: list[str]) -> None:

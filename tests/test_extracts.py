@@ -11,9 +11,9 @@ import brute
 from plain_data import parsed
 from recordloom import jobs
 from recordloom.plans import extracts
+from recordloom.plans.consolidation import Thresholds
 from recordloom.plans.people import golden_customers
 from recordloom.sources.landing import Landing, Sources
-from recordloom.sources.versions import read_current
 
 ID = brute.IDENTITY
 TABLES = {"A": ("a_customer_extracts", "a_cust"), "B": ("b_customer_extracts", "b_cust"), "C": ("c_info_extracts", None)}
@@ -212,5 +212,15 @@ def test_written_history_is_the_same_after_a_rerun(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.001")
     for _ in range(2):
         jobs.write_history(spark, root, str(tmp_path))
-    assert read_current(spark, f"{tmp_path}/history").count() == jobs.customer_history(spark, root).count()
-    assert set(read_current(spark, f"{tmp_path}/history_quarantine").columns) >= {"source", "file", "reason"}
+    assert spark.read.parquet(f"{tmp_path}/history").count() == jobs.customer_history(spark, root).count()
+    assert set(spark.read.parquet(f"{tmp_path}/history_quarantine").columns) >= {"source", "file", "reason"}
+
+
+def test_written_delta_is_replaced_and_looks_up_the_earlier_extract(spark, data_dir, tmp_path):
+    root, p = os.path.join(data_dir, "sf0.001"), Thresholds(income_threshold=30000)
+    newest = jobs.write_consolidated_delta(spark, root, str(tmp_path), p)
+    want = sorted(spark.read.parquet(newest).collect(), key=str)
+    assert {r.change for r in want} == {"added", "removed"}
+    # The same day, without the one before it.
+    again = jobs.write_consolidated_delta(spark, root, str(tmp_path), p, day=dt.date(2025, 1, 13))
+    assert again == newest and sorted(spark.read.parquet(again).collect(), key=str) == want

@@ -171,3 +171,19 @@ def test_generated_code_of_loads_compiles(spark, data_dir):
             rows.write.format("noop").mode("overwrite").save()
     finally:
         spark.conf.unset("spark.sql.codegen.fallback")
+
+
+def test_several_tasks_share_one_large_file(spark, monkeypatch):
+    from recordloom.sources import parsing
+
+    monkeypatch.setattr(parsing, "PIECE_RECORDS", 50)
+    content = b"".join(b"%07d" % i for i in range(5000)) + b"tail"
+    records = parsing.frame_records(files_df(spark, [("big", content), ("empty", b"")]), 7)
+    # Adaptive execution would join such small pieces in one task again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = records.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.offset, bytes(r.record)) for r in rows) == [(i, content[i : i + 7]) for i in range(0, len(content), 7)]
+    assert len({r.task for r in rows}) > 4

@@ -73,13 +73,45 @@ def test_export_format(spark, tmp_path):
         " purchases bigint")
     line = delimited_lines(df).first().line
     assert line == '1|A|"say ""hi"""|"a|b"|||x|y|2||U|-5'
-    from recordloom.sources.versions import current_folder
-
-    first = write_lines(delimited_lines(df), str(tmp_path / "out"))
-    second = write_lines(delimited_lines(df), str(tmp_path / "out"))
-    assert current_folder(spark, str(tmp_path / "out")) == second != first
-    text = "".join(p.read_text("utf-8") for p in (tmp_path / "out" / second.rsplit("/", 1)[1]).glob("part-*"))
-    assert text == line + "\n"
+    # A rerun replaces the folder for readers that know nothing of this library.
+    target = tmp_path / "out"
+    for _ in range(2):
+        write_lines(delimited_lines(df), str(target))
+        assert "".join(p.read_text("utf-8") for p in target.glob("part-*")) == line + "\n"
+        assert spark.read.text(str(target)).count() == 1
+
+
+def test_only_folders_written_here_are_replaced(spark, tmp_path):
+    from recordloom.sources.folders import replace_folder
+
+    lines = spark.createDataFrame([("a",)], "line string")
+    (tmp_path / "own").mkdir()
+    (tmp_path / "own" / "notes.txt").write_text("made up for the test")
+    with pytest.raises(FileExistsError):
+        write_lines(lines, str(tmp_path / "own"))
+    assert (tmp_path / "own" / "notes.txt").exists()
+
+    def fail(folder):
+        lines.write.text(folder)
+        raise RuntimeError("stopped half-way")
+
+    write_lines(lines, str(tmp_path / "out"))
+    with pytest.raises(RuntimeError):
+        replace_folder(spark, str(tmp_path / "out"), fail)
+    assert spark.read.text(str(tmp_path / "out")).count() == 1
+
+
+def test_transcoded_text_has_one_line_per_record(spark, root, tmp_path):
+    records = jobs.transcode_to_utf8(spark, root)
+    for _ in range(2):
+        folders = jobs.write_transcoded(spark, root, str(tmp_path))
+    assert len(folders) == 5
+    for folder in folders:
+        own = records.filter(F.col("source") == os.path.basename(folder)).orderBy("file", "position")
+        want = [r.text.replace("\n", " ").replace("\r", " ") for r in own.collect()]
+        parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
+        text = "".join(open(os.path.join(folder, p), encoding="utf-8", newline="").read() for p in parts)
+        assert text.split("\n")[:-1] == want
 
 
 def test_export_has_one_line_per_consolidated_row(spark, root):
