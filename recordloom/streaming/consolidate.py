@@ -11,6 +11,7 @@ change source or leave between versions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordloom.operators.spend import customer_totals_a, customer_totals_b
 from recordloom.plans.consolidation import DEFAULT, Thresholds, consolidate_totals
@@ -18,6 +19,7 @@ from recordloom.sources.landing import SOURCES, valid_records
 from recordloom.sources.sinks import delimited_lines
 from recordloom.sources.versions import write_version
 from recordloom.streaming.jobs import _write_batch, current_spend, net_spend, read_batches, run
+from recordloom.streaming.state import each_once
 from recordloom.streaming.sources import FILE_SCHEMA, LINE_SCHEMA, parsed_stream
 
 CUSTOMER_TABLES = {"a_customer_lines": "a_customers", "b_customer_lines": "b_customers",
@@ -36,10 +38,11 @@ def load_customers(spark: SparkSession, root: str, out: str, checkpoint: str, ta
     name = CUSTOMER_TABLES[table]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(valid_records(batch), f"{out}/{name}", batch_id)
+        _write_batch(valid_records(batch).drop("system"), f"{out}/{name}", batch_id)
 
-    return run(parsed_stream(spark, root, table), write, f"{checkpoint}/{name}", f"load_{name}",
-               available_now)
+    stream = parsed_stream(spark, root, table).withColumn("system", F.lit(name[0].upper()))
+    once = each_once(write, f"{out}/landed/{name}", SOURCES[table][1].record_length or 1)
+    return run(stream, once, f"{checkpoint}/{name}", f"load_{name}", available_now)
 
 
 def consolidated(spark: SparkSession, out: str, p: Thresholds = DEFAULT) -> DataFrame:

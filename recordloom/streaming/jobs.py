@@ -4,9 +4,10 @@ Every job writes through ``foreachBatch`` into a committed version per micro-bat
 (``.../batch_id=N/version=V``); a batch that runs again after a failure commits a new
 version of its slot and readers take one version per batch.  Together with the
 checkpoint, which records the batches that completed, each landed line is counted
-exactly once however often the job stops and restarts, and nothing is deleted.  Readers see
-the union of the batch folders; running totals are kept as per-batch deltas and summed
-when read, so a batch writes only the customers it touched.
+exactly once however often the job stops and restarts, and nothing is deleted.  A ledger of
+the positions counted in each landed file keeps out what lands again.  Running totals are
+state tables: a batch writes only the customers it touched, and now and then all changes
+are folded into one base (see :mod:`recordloom.streaming.state`).
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from recordloom.functions.dates import a_date, b_date
 from recordloom.operators.spend import PURCHASE, RETURN, exact, line_amount, total, total_or_zero, whole
 from recordloom.sources.versions import current_slot_folders, write_version
+from recordloom.streaming.state import StateTable, each_once
 from recordloom.streaming.sources import TRANSACTION_COLUMNS, parsed_stream, transaction_stream
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -65,7 +67,6 @@ def load_transactions(spark: SparkSession, root: str, out: str, checkpoint: str,
     ``out/quarantine`` as files land."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         valid = batch.filter(~F.col("_skipped") & F.col("_reason").isNull()).select(*TRANSACTION_COLUMNS)
         bad = batch.filter(F.col("_reason").isNotNull()).select(
             F.when(F.col("system") == "A", F.lit("a_transaction_lines"))
@@ -74,10 +75,10 @@ def load_transactions(spark: SparkSession, root: str, out: str, checkpoint: str,
             F.col("_field").alias("field"), F.col("_record").alias("record"))
         _write_batch(valid, f"{out}/transactions", batch_id)
         _write_batch(bad, f"{out}/quarantine", batch_id)
-        batch.unpersist()
 
     stream = transaction_stream(spark, root, max_files_per_trigger)
-    return run(stream, write, f"{checkpoint}/transactions", "load_transactions", available_now)
+    return run(stream, each_once(write, f"{out}/landed/transactions"), f"{checkpoint}/transactions",
+               "load_transactions", available_now)
 
 
 TYPED_TRANSACTIONS = T.StructType([
@@ -114,29 +115,36 @@ SPEND_DELTAS = T.StructType([
 ])
 
 
+def summed_spend(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("system", "custid").agg(total("net").alias("net"), F.sum("lines").cast("bigint").alias("lines"))
+
+
+def spend_state(spark: SparkSession, out: str) -> StateTable:
+    """Spend per customer and batch."""
+    return StateTable(spark, f"{out}/spend", SPEND_DELTAS, summed_spend)
+
+
 def net_spend(spark: SparkSession, root: str, out: str, checkpoint: str,
               available_now: bool = True, max_files_per_trigger: int | None = None,
               after_batch: Callable[[int], None] | None = None):
-    """Keep per-customer A net and B spend current: each batch appends its deltas;
+    """Keep per-customer A net and B spend current: each batch adds its sums;
     ``after_batch(batch_id)`` runs after each batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         deltas = _counted(batch).groupBy("system", "custid").agg(
             total_or_zero("amount").alias("net"),
             F.count(F.lit(1)).alias("lines"))
-        _write_batch(deltas, f"{out}/spend_deltas", batch_id)
+        spend_state(spark, out).write(deltas, batch_id)
         if after_batch is not None:
             after_batch(batch_id)
 
     stream = transaction_stream(spark, root, max_files_per_trigger)
-    return run(stream, write, f"{checkpoint}/net_spend", "net_spend", available_now)
+    return run(stream, each_once(write, f"{out}/landed/net_spend"), f"{checkpoint}/net_spend", "net_spend", available_now)
 
 
 def current_spend(spark: SparkSession, out: str) -> DataFrame:
-    """Totals as of the last completed batch: the sum of all deltas."""
-    deltas = read_batches(spark, f"{out}/spend_deltas", SPEND_DELTAS)
-    return deltas.groupBy("system", "custid").agg(
-        total("net").alias("net"), F.sum("lines").cast("bigint").alias("lines"))
+    """Totals as of the last completed batch."""
+    return summed_spend(spend_state(spark, out).read())
 
 
 # --- weekly spend closed 28 days after the week ---------------------------------------
@@ -149,6 +157,15 @@ WEEK_DELTAS = T.StructType([
 CLOSE_AFTER_DAYS = 35  # a week closes 28 days after it ends
 
 
+def summed_weeks(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("system", "week_start").agg(*[total(c).alias(c) for c in ("amount", "lines", "dropped_late")])
+
+
+def week_state(spark: SparkSession, out: str) -> StateTable:
+    """Spend per transaction week and batch."""
+    return StateTable(spark, f"{out}/weeks", WEEK_DELTAS, summed_weeks)
+
+
 def weekly_spend(spark: SparkSession, root: str, out: str, checkpoint: str,
                  available_now: bool = True, max_files_per_trigger: int | None = None):
     """Weekly spend by transaction week; lines landing after the week closed are dropped.
@@ -174,23 +191,21 @@ def weekly_spend(spark: SparkSession, root: str, out: str, checkpoint: str,
             total_or_zero(F.when(on_time, amount)).alias("amount"),
             F.count_if(on_time).alias("lines"),
             F.count_if(~on_time).alias("dropped_late"))
-        _write_batch(deltas, f"{out}/week_deltas", batch_id)
+        week_state(spark, out).write(deltas, batch_id)
 
     stream = transaction_stream(spark, root, max_files_per_trigger)
-    return run(stream, write, f"{checkpoint}/weekly_spend", "weekly_spend", available_now)
+    return run(stream, each_once(write, f"{out}/landed/weekly_spend"), f"{checkpoint}/weekly_spend", "weekly_spend", available_now)
 
 
 def current_weekly_spend(spark: SparkSession, out: str) -> DataFrame:
-    deltas = read_batches(spark, f"{out}/week_deltas", WEEK_DELTAS)
-    return deltas.groupBy("system", "week_start").agg(
-        *[total(c).alias(c) for c in ("amount", "lines", "dropped_late")])
+    return summed_weeks(week_state(spark, out).read())
 
 
 # --- first crossing of the spend threshold ---------------------------------------------
 
 ALERTS = T.StructType([
     T.StructField("custid", T.LongType()), T.StructField("crossed_at", T.TimestampNTZType()),
-    T.StructField("net_at_crossing", T.LongType()),
+    T.StructField("net_at_crossing", T.LongType()), T.StructField("batch_id", T.LongType()),
 ])
 ARRIVALS = T.StructType([
     T.StructField("custid", T.LongType()), T.StructField("arrived_at", T.TimestampNTZType()),
@@ -200,37 +215,61 @@ ARRIVALS = T.StructType([
 
 def first_crossings(arrivals: DataFrame, threshold: int) -> DataFrame:
     """Per custid the first arrival time after which its running amount passes ``threshold``."""
-    per_time = arrivals.groupBy("custid", "arrived_at").agg(total("amount").alias("amount"))
     so_far = Window.partitionBy("custid").orderBy("arrived_at")
-    over = per_time.withColumn("net", whole(F.sum(exact("amount")).over(so_far))).filter(F.col("net") > threshold)
+    over = summed_arrivals(arrivals).withColumn("net", whole(F.sum(exact("amount")).over(so_far))).filter(F.col("net") > threshold)
     return over.groupBy("custid").agg(
         F.min("arrived_at").alias("crossed_at"), F.min_by("net", "arrived_at").alias("net_at_crossing"))
 
 
+def summed_arrivals(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("custid", "arrived_at").agg(total("amount").alias("amount"))
+
+
+def newest_alerts(alerts: DataFrame) -> DataFrame:
+    """The newest row of every custid."""
+    newest = F.max_by(F.struct("crossed_at", "net_at_crossing", "batch_id"), "batch_id")
+    return alerts.groupBy("custid").agg(newest.alias("newest")).select("custid", "newest.*")
+
+
+def arrival_state(spark: SparkSession, out: str) -> StateTable:
+    """Net spend per A customer, arrival time and batch."""
+    return StateTable(spark, f"{out}/arrivals", ARRIVALS, summed_arrivals)
+
+
+def alert_state(spark: SparkSession, out: str) -> StateTable:
+    """Alerts as emitted: a customer's first one, and a correction for each change since."""
+    return StateTable(spark, f"{out}/alerts", ALERTS, newest_alerts)
+
+
 def spend_alerts(spark: SparkSession, root: str, out: str, checkpoint: str, threshold: int = 100000,
                  available_now: bool = True, max_files_per_trigger: int | None = None):
     """Emit, once per A custid, the arrival time at which its running net first passes
     ``threshold``.
 
-    Each batch adds its net per customer and arrival time to ``out/arrivals``, so even a
-    wholesale account is a few rows.  The running net is then taken anew for the customers
-    of the batch that have no alert yet.
+    Each batch adds its net per customer and arrival time to the state, so even a
+    wholesale account is a few rows, and takes the running net anew for its own customers.
+    Files may be read in another order than they arrived.  If one turns out to change when
+    a customer crossed, or whether, a correction is emitted, which replaces the alert for
+    :func:`current_alerts`; its crossed_at is NULL if there is no crossing any more.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrivals = _counted(batch).groupBy("custid", "arrived_at").agg(
-            total_or_zero("amount").alias("amount"))
-        _write_batch(arrivals, f"{out}/arrivals", batch_id)
+        arrivals, alerts = arrival_state(spark, out), alert_state(spark, out)
+        arrivals.write(summed_arrivals(_counted(batch)), batch_id)
+        touched = _counted(batch).select("custid").distinct()
         # A batch that runs again must not see the alerts of its first run.
-        landed = read_batches(spark, f"{out}/arrivals", ARRIVALS, batch_id)
-        alerted = read_batches(spark, f"{out}/alerts", ALERTS, batch_id - 1)
-        touched = read_batches(spark, f"{out}/arrivals", ARRIVALS, batch_id, batch_id).select("custid").distinct()
-        open_customers = touched.join(alerted, "custid", "left_anti")
-        _write_batch(first_crossings(landed.join(open_customers, "custid", "left_semi"), threshold), f"{out}/alerts", batch_id)
+        emitted = newest_alerts(alerts.read(batch_id - 1)) if batch_id else spark.createDataFrame([], ALERTS)
+        found = first_crossings(arrivals.read(batch_id).join(touched, "custid", "left_semi"), threshold)
+        before = emitted.select("custid", F.struct("crossed_at", "net_at_crossing").alias("before"))
+        now = touched.join(found, "custid", "left").join(before, "custid", "left")
+        differs = ~F.struct("crossed_at", "net_at_crossing").eqNullSafe(
+            F.coalesce("before", F.struct(*[F.lit(None).cast(ALERTS[c].dataType).alias(c) for c in ("crossed_at", "net_at_crossing")])))
+        alerts.write(now.filter(differs).withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     stream = parsed_stream(spark, root, "a_transaction_lines", max_files_per_trigger).withColumn("system", F.lit("A"))
-    return run(stream, write, f"{checkpoint}/spend_alerts", "spend_alerts", available_now)
+    return run(stream, each_once(write, f"{out}/landed/alerts"), f"{checkpoint}/spend_alerts", "spend_alerts", available_now)
 
 
 def current_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/alerts", ALERTS)
+    """The alerts that stand after the last completed batch."""
+    return newest_alerts(alert_state(spark, out).read()).filter("crossed_at is not null").drop("batch_id")

@@ -1,9 +1,9 @@
-"""Landing tables read as streams, deduplicated and parsed as rows arrive.
+"""Landing tables read as streams and parsed as rows arrive.
 
 A landing table is a folder that receives Parquet files as legacy drops land; the file
 source reads new files in arrival order and never splits one file across micro-batches.
-A landing row can arrive twice, however far apart; the stream remembers the keys of the
-rows it has seen, so each counts once and no late file is taken for a copy.
+A landing row can arrive twice, however far apart; the streams hold every arrival, and
+:func:`recordloom.streaming.state.each_once` counts each row once.
 """
 
 from __future__ import annotations
@@ -45,10 +45,9 @@ def landing_stream(spark: SparkSession, root: str, table: str,
 
 def parsed_stream(spark: SparkSession, root: str, table: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parsed rows of one landing table, each landed record once."""
-    parser, layout, key = SOURCES[table]
-    raw = landing_stream(spark, root, table, max_files_per_trigger)
-    return parser(raw.dropDuplicates(["file"] if layout.record_length else key), layout)
+    """Parsed rows of one landing table as they arrive, repeats included."""
+    parser, layout, _ = SOURCES[table]
+    return parser(landing_stream(spark, root, table, max_files_per_trigger), layout)
 
 
 def transaction_stream(spark: SparkSession, root: str,

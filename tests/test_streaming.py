@@ -203,3 +203,47 @@ def test_folder_landings_and_very_late_files_count_once(spark, scratch):
     st.load_transactions(spark, f"{scratch}/in", out, ckpt)
     rows = sorted((r.system, r.file) for r in st.typed_transactions(spark, out).collect())
     assert rows == [("A", "new"), ("A", "old"), ("B", "new"), ("B", "old")]
+
+
+def test_state_stays_small_over_many_batches(spark, scratch):
+    from recordloom.streaming import state
+
+    ledger = state.landed_ledger(spark, f"{scratch}/ledger")
+    for batch in range(23):
+        ledger.write(spark.createDataFrame([("A", "f", 5 * batch, 5 * batch + 4)], state.LANDED), batch)
+        if batch in (3, 10, 22):
+            assert len(ledger.folders()) <= ledger.every
+            assert [tuple(r) for r in ledger.fold(ledger.read()).collect()] == [("A", "f", 0, 5 * batch + 4)]
+    # A batch that runs again sees only what came before it, and replaces its rows.
+    assert ledger.fold(ledger.read(20)).first()["last"] == 104
+    ledger.write(spark.createDataFrame([("A", "f", 110, 111)], state.LANDED), 22)
+    assert ledger.fold(ledger.read()).first()["last"] == 111
+
+
+def test_ranges_join_where_they_touch(spark):
+    from recordloom.streaming import state
+
+    rows = [("A", "f", i, i) for i in (1, 2, 3, 5, 7, 8, 65535, 65536)] + [("B", "f", 4, 4)]
+    found = state.joined_ranges(spark.createDataFrame(rows, state.LANDED)).collect()
+    assert sorted(tuple(r) for r in found) == [
+        ("A", "f", 1, 3), ("A", "f", 5, 5), ("A", "f", 7, 8), ("A", "f", 65535, 65535), ("A", "f", 65536, 65536), ("B", "f", 4, 4)]
+
+
+def test_older_files_in_later_batches_correct_alerts(spark, scratch):
+    import datetime as dt
+
+    from landing_builder import A_TRANS_W, fixed_line, lines_df
+
+    def land(file, when, kind, price):
+        # Made-up purchases and returns of one customer.
+        record = fixed_line({"transid": 1, "transtype": kind, "custid": 5, "quantity": 10, "price": price}, A_TRANS_W, "iso-8859-1")
+        lines_df(spark, file, [record], when).coalesce(1).write.mode("append").parquet(f"{scratch}/in/a_transaction_lines.parquet")
+        st.spend_alerts(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt", threshold=1000)
+        return [tuple(r) for r in st.current_alerts(spark, f"{scratch}/out").collect()]
+
+    day = lambda n: dt.datetime(2025, 1, n)
+    assert land("c", day(20), "PUR", 150) == [(5, day(20), 1500)]
+    assert land("c", day(20), "PUR", 150) == [(5, day(20), 1500)]
+    assert land("b", day(10), "PUR", 110) == [(5, day(10), 1100)]
+    assert land("a", day(5), "RET", 300) == []
+    assert land("d", day(25), "PUR", 900) == [(5, day(25), 8600)]
