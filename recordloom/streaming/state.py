@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordloom.sources.folders import children
-from recordloom.sources.versions import current_folder, current_slot_folders, write_version
+from recordloom.sources.versions import current_folder, current_slot_folders, current_slots, write_version
 
 
 @dataclass
@@ -45,11 +45,19 @@ class StateTable:
     def _commit(self, rows: DataFrame, path: str, parts: dict | None = None) -> None:
         write_version(self.spark, path, lambda folder: rows.select(self.schema.names).write.parquet(folder), parts)
 
+    def last_batch(self) -> int:
+        """The last batch written, or -1."""
+        number = self._last_era()
+        return max(current_slots(self.spark, self._era(number), "batch_id"), default=number * self.every - 1)
+
+    def _last_era(self) -> int:
+        eras = [int(name.removeprefix("era=")) for name in children(self.spark, self.path) if name.startswith("era=")]
+        return max(eras, default=0)
+
     def folders(self, last: int | None = None) -> list[str]:
         """What a reader opens for the state after batch ``last``, by default the last one."""
         if last is None:
-            eras = [int(name.removeprefix("era=")) for name in children(self.spark, self.path) if name.startswith("era=")]
-            number = max(eras, default=0)
+            number = self._last_era()
         else:
             number = max(last, 0) // self.every
         base = current_folder(self.spark, f"{self._era(number)}/base")
@@ -61,7 +69,14 @@ class StateTable:
 
     def read(self, last: int | None = None) -> DataFrame:
         """All rows up to batch ``last``, not yet folded."""
-        folders = self.folders(last)
+        return self._open(self.folders(last))
+
+    def since(self, batch_id: int) -> DataFrame:
+        """The rows of all batches after ``batch_id``."""
+        eras = range((batch_id + 1) // self.every, self._last_era() + 1)
+        return self._open([f for n in eras for f in current_slot_folders(self.spark, self._era(n), "batch_id", batch_id + 1)])
+
+    def _open(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return reduce(DataFrame.unionByName, [self.spark.read.schema(self.schema).parquet(f) for f in folders])

@@ -247,3 +247,27 @@ def test_older_files_in_later_batches_correct_alerts(spark, scratch):
     assert land("b", day(10), "PUR", 110) == [(5, day(10), 1100)]
     assert land("a", day(5), "RET", 300) == []
     assert land("d", day(25), "PUR", 900) == [(5, day(25), 8600)]
+
+
+def test_each_update_of_the_consolidation_equals_a_rebuild(spark, data_dir, scratch, monkeypatch):
+    from recordloom.plans.consolidation import Thresholds
+    from recordloom.streaming import consolidate as con
+
+    root, landing = os.path.join(data_dir, "sf0.001"), f"{scratch}/landing"
+    os.makedirs(landing)
+    tables = ["a_customer_lines", "a_transaction_lines", "b_customer_lines", "b_transaction_lines", "c_info_files"]
+    p = Thresholds(income_threshold=30000, transaction_threshold=50000, vip_income=60000, max_reject=5)
+    calls = []
+    real = con.updated
+    monkeypatch.setattr(con, "updated", lambda *args: calls.append(1) or real(*args))
+    for part in range(3):
+        # A third of every landing table arrives each time, by line or by file.
+        for table in tables:
+            rows = spark.read.parquet(f"{root}/{table}.parquet")
+            key = "file" if table == "c_info_files" else "line_no"
+            rows.filter(f"pmod(hash({key}), 3) = {part}").coalesce(1).write.mode("append").parquet(f"{landing}/{table}.parquet")
+        path = stream_consolidate(spark, landing, f"{scratch}/out", f"{scratch}/ckpt", p)
+        got = Counter(tuple(r) for r in spark.read.parquet(f"{path}/table").collect())
+        want = Counter(tuple(r) for r in consolidate_customers(Landing(spark, landing).sources, p).collect())
+        assert got == want and want
+    assert len(calls) == 2
