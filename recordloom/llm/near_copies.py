@@ -1,13 +1,18 @@
 """Groups of near-copies, found by an LSH forest and confirmed on full shingle sets.
 
 Each text is the set of its five-word shingles. A tree of the forest describes a set by a
-sequence of `DEPTH` minimum hashes and puts all sets in the order of these sequences. Two
-neighbours with the same sequence are candidates, however many sets share it. Neighbours,
-not all pairs, are linked, so the links grow with the number of sets.
-
-Candidates that hang together are then compared exactly. The sets are dealt into cells of
-bounded size, so that a large group takes more tasks, not a larger one. Within a cell, two
-sets that are already known to hang together are not compared again.
+sequence of `DEPTH` minimum hashes and puts all sets in the order of these sequences, so
+that similar sets share long prefixes and stand together. The candidates of a set are its
+neighbours of longest common prefix. Where many sets are alike, these share all hashes;
+where few are, a shorter prefix is the longest there is, down to `SHALLOW` hashes. So the
+depth follows the density of each region. Neighbours, not all pairs, are linked, so the
+links grow with the number of sets.
+
+Candidates that hang together are then compared exactly. The sets of a large group are
+dealt into blocks and compared within these first; what still stands apart is compared by
+one set each, and only groups that stay apart are compared block by block. So a group of
+near-copies costs in proportion to its size. Within a cell, two sets that are already known
+to hang together are not compared again.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ from recordloom.operators.components import link_components
 SHINGLE = 5
 TREES = 48
 DEPTH = 8
+#: Neighbours share at least so many hashes.
+SHALLOW = 6
 #: Shingles of one block; a cell holds one block or two.
 BLOCK = 4 << 20
 _SEEDS = np.random.default_rng(20).integers(1, 1 << 32, (TREES * DEPTH, 2), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -86,20 +93,21 @@ def neighbours(sets: DataFrame) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def sweep(batches):
-        last = None
+        rows, settled = None, 0
         for batch in batches:
             if not batch.num_rows:
                 continue
-            table = pa.Table.from_batches([*([last] if last else []), batch])
-            keys = np.frombuffer(b"".join(table.column("key").to_pylist()), ">u2").reshape(-1, DEPTH)
-            trees, ids = table.column("tree").to_numpy(), table.column("id").to_numpy()
-            near = np.flatnonzero((keys[1:] == keys[:-1]).all(1) & (trees[1:] == trees[:-1]))
-            if last is None:
-                yield _links(ids[:1], ids[:1], trees[:1], table.column("key")[:1])
-            yield _links(ids[near], ids[near + 1])
-            last = batch.slice(batch.num_rows - 1)
-        if last is not None:
-            yield _links(last.column("id").to_numpy(), last.column("id").to_numpy(), last.column("tree").to_numpy(), last.column("key"))
+            if rows is None:
+                yield _links(batch.column("id")[:1], batch.column("id")[:1], batch.column("tree")[:1], batch.column("key")[:1])
+            rows = pa.Table.from_batches([*([rows] if rows else []), batch]).combine_chunks().to_batches()[0]
+            # Whether the last pair is one of longest prefix shows when the next set is known.
+            yield longest_pairs(rows, settled, rows.num_rows - 2)
+            rows = rows.slice(max(0, rows.num_rows - 3))
+            settled = max(0, rows.num_rows - 2)
+        if rows is not None:
+            yield longest_pairs(rows, settled, rows.num_rows - 1)
+            last = rows.slice(rows.num_rows - 1)
+            yield _links(last.column("id"), last.column("id"), last.column("tree"), last.column("key"))
 
     order = orders.repartitionByRange(parts, "tree", "key", "id").sortWithinPartitions("tree", "key", "id")
     swept = order.mapInArrow(sweep, "a long, b long, tree int, key binary").checkpoint()
@@ -108,15 +116,26 @@ def neighbours(sets: DataFrame) -> DataFrame:
     across = [
         (left["a"], right["a"])
         for left, right in zip(ends, ends[1:])
-        if left["tree"] == right["tree"] and left["key"] == right["key"]
+        if left["tree"] == right["tree"] and left["key"][: 2 * SHALLOW] == right["key"][: 2 * SHALLOW]
     ]
     return swept.filter("tree is null").select("a", "b").union(spark.createDataFrame(across, "a long, b long"))
 
 
-def _links(a: np.ndarray, b: np.ndarray, tree=None, key=None) -> pa.RecordBatch:
-    key = key.combine_chunks() if isinstance(key, pa.ChunkedArray) else key
-    columns = [pa.array(a), pa.array(b), pa.array(tree, pa.int32()) if tree is not None else pa.nulls(len(a), pa.int32())]
-    return pa.RecordBatch.from_arrays([*columns, key if key is not None else pa.nulls(len(a), pa.binary())], ["a", "b", "tree", "key"])
+def longest_pairs(rows: pa.RecordBatch, start: int, stop: int) -> pa.RecordBatch:
+    """Links between the neighbours number `start` to `stop` that are of longest common prefix for at least one of the two."""
+    keys = np.frombuffer(b"".join(rows.column("key").to_pylist()), ">u2").reshape(-1, DEPTH)
+    trees, ids = rows.column("tree").to_numpy(), rows.column("id").to_numpy()
+    shared = np.cumprod(keys[1:] == keys[:-1], axis=1).sum(1) * (trees[1:] == trees[:-1])
+    before, after = np.append(-1, shared[:-1]), np.append(shared[1:], -1)
+    near = np.flatnonzero((shared >= SHALLOW) & ((shared >= before) | (shared >= after)))
+    near = near[(near >= start) & (near < stop)]
+    return _links(ids[near], ids[near + 1])
+
+
+def _links(a, b, tree=None, key=None) -> pa.RecordBatch:
+    columns = [pa.array(a, pa.int64()), pa.array(b, pa.int64())]
+    columns += [pa.nulls(len(a), pa.int32()) if tree is None else tree, pa.nulls(len(a), pa.binary()) if key is None else key]
+    return pa.RecordBatch.from_arrays(columns, ["a", "b", "tree", "key"])
 
 
 def exact_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -153,6 +172,26 @@ def confirmed(docs: DataFrame, candidates: DataFrame, percent: int) -> DataFrame
 
     `candidates` has id, n_shingles and label, the candidate group.
     """
+    large = candidates.groupBy("label").agg(F.sum("n_shingles").alias("size")).filter(F.col("size") > BLOCK).select("label").checkpoint()
+    links = compared(docs, candidates, percent, across=False)
+    if large.isEmpty():
+        return links
+    rest = candidates.join(large, "label", "left_semi").select(candidates.columns).checkpoint()
+    links = links.checkpoint()
+    # One set stands for each part of a group, at first a part of one block. Most parts are joined by these.
+    links = links.union(compared(docs, one_of_each_part(rest, links), percent, across=True)).checkpoint()
+    apart = one_of_each_part(rest, links).groupBy("label").count().filter("count > 1")
+    return links.union(compared(docs, rest.join(apart, "label", "left_semi").select(rest.columns), percent, across=True))
+
+
+def one_of_each_part(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """The candidates that have the smallest id of the sets that `links` join them with."""
+    joined = link_components(links).select(F.col("node").alias("id"))
+    return candidates.join(joined, "id", "left_anti").select(candidates.columns)
+
+
+def compared(docs: DataFrame, candidates: DataFrame, percent: int, across: bool) -> DataFrame:
+    """Links a, b that join the sets of each block of a candidate group that hang together or, with `across`, of the whole group."""
     sizes = candidates.groupBy("label").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("id"), "blocks").cast("int")
     members = candidates.join(sizes, "label").select(F.col("id").alias("member"), "label", "blocks", block.alias("block"))
@@ -161,7 +200,7 @@ def confirmed(docs: DataFrame, candidates: DataFrame, percent: int) -> DataFrame
         for batch in bounded(batches, "text"):
             rows = {"label": [], "cell": [], "id": [], "shingles": []}
             for row, own in zip(batch.drop_columns(["text"]).to_pylist(), shingle_sets(texts(batch, "text"))):
-                for other in range(row["blocks"]):
+                for other in range(row["blocks"]) if across else [row["block"]]:
                     low, high = sorted((row["block"], other))
                     for name, value in zip(rows, (row["label"], low * row["blocks"] + high, row["member"], own.tobytes())):
                         rows[name].append(value)

@@ -77,7 +77,8 @@ def judge_urls(
         .groupBy("domain", "path")
         .agg(F.sort_array(F.collect_list("outer")).alias("stack"))
     )
-    events = points.unionByName(starts.join(stacks, ["domain", "path"]), allowMissingColumns=True)
+    # The joins leave a domain's rows together, so its slices have to be dealt out here.
+    events = points.unionByName(starts.join(stacks, ["domain", "path"]), allowMissingColumns=True).repartition("domain", "slice")
     swept = events.withColumn("stack", F.last("stack", ignorenulls=True).over(order)).filter(F.col("host").isNotNull())
     covering = F.filter("stack", lambda outer: F.col("path").startswith(outer["path"]))
     hits = swept.withColumn("hit", F.try_element_at(covering, F.lit(-1))).filter("hit is not null")

@@ -53,6 +53,39 @@ def test_cells_of_a_large_group_find_the_same(spark, monkeypatch):
     assert sorted(near_copies.near_copies(docs).collect()) == whole
 
 
+def test_neighbours_of_longest_prefix_are_candidates():
+    import pyarrow as pa
+
+    prefixes = [(1, 8), (1, 7), (1, 7), (2, 6), (2, 6), (2, 5), (2, 5)]
+    # Keys of ones that turn into the set's own number after so many hashes.
+    keys = [np.array([kind] * same + [10 + i] * (8 - same), ">u2").tobytes() for i, (kind, same) in enumerate(prefixes)]
+    rows = pa.RecordBatch.from_pydict({"tree": pa.array([0] * 7, pa.int32()), "key": keys, "id": range(7)})
+    pairs = lambda start, stop: [(r["a"], r["b"]) for r in near_copies.longest_pairs(rows, start, stop).to_pylist()]
+    assert pairs(0, 6) == [(0, 1), (1, 2), (3, 4)]
+    assert pairs(1, 3) == [(1, 2)]
+
+
+def test_work_on_a_large_group_grows_with_its_size(spark, monkeypatch):
+    """Copies of one text with a word changed, in blocks: most sets are compared in two cells at most."""
+    rng = random.Random(3)
+    own, made = [f"w{i}" for i in range(200)], []
+    for _ in range(160):
+        copy = list(own)
+        copy[rng.randrange(200)] = str(rng.random())
+        made.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    monkeypatch.setattr(near_copies, "BLOCK", 2000)
+    sizes, real = [], near_copies.compared
+
+    def counted(docs, candidates, percent, across):
+        sizes.append((candidates.count(), across))
+        return real(docs, candidates, percent, across)
+
+    monkeypatch.setattr(near_copies, "compared", counted)
+    assert {row["component_id"] for row in near_copies.near_copies(docs).collect()} == {0}
+    assert sizes[0] == (160, False) and sizes[1][0] <= 32 and sizes[2] == (0, True)
+
+
 def test_repeated_passages_match_brute_force(spark):
     texts = made_up_texts(9)
     docs = spark.createDataFrame(list(enumerate(texts)) + [(None, texts[0])], "doc_id long, text string").selectExpr("*", "1 as places")

@@ -149,3 +149,12 @@ def test_next_row_in_descending_order(spark):
     down = sorted(keys, reverse=True)
     assert found == {k: str(down[(i + 1) % len(down)]) for i, k in enumerate(down)}
     assert with_next(df.limit(1), "k", F.col("v"), "next").first()["next"] is not None
+
+
+def test_a_dominant_domain_is_dealt_to_several_tasks(spark):
+    pages = spark.range(3000).selectExpr("id as page_id", "concat('http://one.org/', id) as url")
+    rules = spark.createDataFrame([("org", "/", "block"), ("one.org", "/1", "allow")], "host string, path string, verdict string")
+    judged = urls.judge_urls(pages, rules)
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(domain" in plan and any("slice" in line for line in plan.split("\n") if "REPARTITION_BY_COL" in line)
+    assert judged.groupBy("verdict").count().orderBy("verdict").collect()[0]["count"] == 1111
