@@ -82,9 +82,11 @@ def shard(
     shards some shards are empty. `rows` is read several times, so checkpoint it if it is
     costly to compute. Columns already named like the new ones are replaced.
     """
-    rows = rows.drop("hilbert", "shard", "slot")
-    kinds = dict(rows.dtypes)
-    numbers = {f"_d{i}": as_number(F.col(name), kinds[name]) for i, name in enumerate(dimensions)}
+    given = rows.drop("hilbert", "shard", "slot")
+    kinds = dict(given.dtypes)
+    # The given columns travel as one, since their names may clash with those used here.
+    rows = given.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), *[F.col(name).alias(f"dimension{i}") for i, name in enumerate(dimensions)])
+    numbers = {f"number{i}": as_number(F.col(f"dimension{i}"), kinds[name]) for i, name in enumerate(dimensions)}
     levels = [k / (1 << bits) for k in range(1, 1 << bits)]
     cuts = rows.select(*[c.alias(name) for name, c in numbers.items()]).approxQuantile([*numbers], levels, 0.002)
 
@@ -98,12 +100,12 @@ def shard(
     # Ranks without a global sort: rows are numbered within even slices of the cells, and a
     # slice starts at the number of rows in all slices before it.
     counts = slice_counts(placed, ["hilbert"])
-    dealt = placed.join(counts.select("hilbert", "slices"), "hilbert").withColumn("_slice", F.pmod(F.xxhash64(id_column), "slices"))
+    dealt = placed.join(counts.select("hilbert", "slices"), "hilbert").withColumn("_slice", F.pmod(F.xxhash64("id"), "slices"))
     sizes = dealt.groupBy("hilbert", "_slice").agg(F.count(F.lit(1)).alias("_n"))
     along = Window.orderBy("hilbert", "_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.withColumn("_start", F.coalesce(F.sum("_n").over(along), F.lit(0)))
     total = F.lit(counts.agg(F.sum("n")).first()[0] or 0)
-    within = F.row_number().over(Window.partitionBy("hilbert", "_slice").orderBy(id_column))
+    within = F.row_number().over(Window.partitionBy("hilbert", "_slice").orderBy("id"))
     rank = F.col("_start") + within - 1
     number = F.expr(f"_rank * {shards} div _total")
     return (
@@ -112,7 +114,7 @@ def shard(
         .withColumn("_total", total)
         .withColumn("shard", number.cast("int"))
         .withColumn("slot", F.col("_rank") - F.expr(f"(shard * _total + {shards - 1}) div {shards}"))
-        .select(*rows.columns, "hilbert", "shard", "slot")
+        .select("row.*", "hilbert", "shard", "slot")
     )
 
 

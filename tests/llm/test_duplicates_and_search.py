@@ -163,3 +163,12 @@ def test_sets_in_a_crowd_are_candidates_too(spark, monkeypatch):
     for row in sets.collect():
         starts.setdefault(bytes(row["forest"][: min(16, width)]), set()).add(group[row["id"]])
     assert len(starts) < 1000 and all(len(labels) == 1 for labels in starts.values())
+
+
+def test_shards_keep_columns_of_any_name(spark):
+    names = ["slices", "_slice", "_n", "n", "id", "row", "dimension0", "_rank", "_total", "shard"]
+    rows = spark.range(50).selectExpr("id as doc_id", "id % 7 as size", *[f"id as `{name}`" for name in names])
+    found = sharding.shard(rows, ["size"], shards=4)
+    assert found.columns == [*rows.drop("shard").columns, "hilbert", "shard", "slot"]
+    assert all(row["slices"] == row["_rank"] == row["id"] == row["doc_id"] for row in found.collect())
+    assert sorted((row["shard"], row["slot"]) for row in found.collect()) == [(s, i) for s in range(4) for i in range(13 if s in (0, 2) else 12)]
