@@ -9,7 +9,6 @@ carries a surviving id (A, else B, else C) and the system it came from.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

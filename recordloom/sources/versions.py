@@ -78,10 +78,3 @@ def current_slots(spark: SparkSession, path: str, slot: str) -> list[int]:
     """The values of ``slot`` that have a committed version."""
     markers = committed(spark, path)
     return [] if markers is None else [r[0] for r in markers.select(slot).distinct().collect()]
-
-
-def read_current(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    folder = current_folder(spark, path)
-    if folder is None:
-        raise FileNotFoundError(f"no committed version under {path}")
-    return spark.read.format(fmt).load(folder)
