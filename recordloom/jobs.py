@@ -301,6 +301,37 @@ def consolidated_delta(spark: SparkSession, root: str) -> DataFrame:
     return _extracts().consolidated_delta(Landing(spark, root))
 
 
+def return_audit(spark: SparkSession, root: str) -> DataFrame:
+    from recordloom.plans.returns import return_audit as audit
+
+    return audit(_sources(spark, root).a_transactions)
+
+
+def address_directory(spark: SparkSession, root: str) -> DataFrame:
+    from recordloom.plans.addresses import address_directory as directory
+
+    return directory(_sources(spark, root))
+
+
+def address_corrections(spark: SparkSession, root: str) -> DataFrame:
+    from recordloom.plans.addresses import address_corrections as corrections
+
+    return corrections(Landing(spark, root))
+
+
+def person_registry(spark: SparkSession, root: str) -> DataFrame:
+    from recordloom.plans.registry import person_registry as registry
+
+    return registry(Landing(spark, root))
+
+
+def erase_departed_customers(spark: SparkSession, root: str) -> DataFrame:
+    from recordloom.plans.erasure import departed_customers, records_of
+
+    landing = Landing(spark, root)
+    return records_of(landing, departed_customers(landing))
+
+
 # --- jobs that write their result; a rerun replaces it or adds nothing -----------------
 
 
@@ -376,6 +407,40 @@ def write_history(spark: SparkSession, root: str, out: str) -> str:
     return write_table(_extracts().customer_history(landing), f"{out}/history")
 
 
+def write_person_registry(spark: SparkSession, root: str, out: str) -> str:
+    """Write the registry of people over all extracts landed so far to ``out/person_registry``.
+
+    A newly landed extract adds its ids and merges; without one, a rerun changes nothing.
+    Returns the folder.
+    """
+    from recordloom.sources.sinks import write_table
+
+    return write_table(person_registry(spark, root), f"{out}/person_registry")
+
+
+def write_erased(spark: SparkSession, root: str, out: str, also: DataFrame | None = None) -> None:
+    """Write all eight landing tables to ``out`` without the records of departed customers.
+
+    ``also`` names further customers to erase (``system, id``). The landings under ``root``
+    are only read, so after a stop a rerun does the whole erasure again, and jobs read
+    ``out`` as they read ``root``. The records are gone only once ``root``, and the folder
+    ``out/_replaced`` that a rerun leaves, have been deleted by whoever keeps them.
+    """
+    from recordloom.plans import erasure
+    from recordloom.session import ensure_checkpoint_dir
+    from recordloom.sources.sinks import write_table
+
+    ensure_checkpoint_dir(spark)
+    landing = Landing(spark, root)
+    customers = erasure.departed_customers(landing)
+    if also is not None:
+        customers = customers.unionByName(also.select("system", "id"))
+    erased = erasure.records_of(landing, customers.distinct().checkpoint()).checkpoint()
+    for table, (system, *_) in erasure.HOLDINGS.items():
+        cut = erasure.without_pieces if system == "C" else erasure.without_lines
+        write_table(cut(landing.raw(table), erased.filter(F.col("source") == table)), f"{out}/{table}.parquet")
+
+
 # --- streaming jobs, run until every landed row is processed -------------------------
 
 

@@ -27,17 +27,22 @@ EXTRACTS = {
 }
 
 
-def standing_records(landing: Landing, system: str) -> DataFrame:
-    """``system, id, extract_date, arrived_at`` and IDENTITY: one record for each id and extract."""
+def dated_records(landing: Landing, system: str) -> DataFrame:
+    """Valid records of a system's extracts: id, extract_date, file, position, arrived_at and IDENTITY."""
     table, source = EXTRACTS[system]
     # The parsers hand `file` on as it is, so the extract's date travels inside it.
     dated = landing.raw(table).withColumn("file", F.struct("file", "extract_date"))
-    records = valid_once(dated, source)
     number, position = ("id", "offset") if system == "C" else ("custid", "line_no")
-    last = F.max_by(F.struct("arrived_at", *IDENTITY), F.struct(F.col("file.file"), F.col(position)))
+    return valid_once(dated, source).select(
+        F.col(number).alias("id"), F.col("file.extract_date").alias("extract_date"), F.col("file.file").alias("file"),
+        F.col(position).alias("position"), "arrived_at", *IDENTITY)
+
+
+def standing_records(landing: Landing, system: str) -> DataFrame:
+    """``system, id, extract_date, arrived_at`` and IDENTITY: one record for each id and extract."""
+    last = F.max_by(F.struct("arrived_at", *IDENTITY), F.struct("file", "position"))
     return (
-        records.groupBy(F.col(number).alias("id"), F.col("file.extract_date").alias("extract_date"))
-        .agg(last.alias("last"))
+        dated_records(landing, system).groupBy("id", "extract_date").agg(last.alias("last"))
         .select(F.lit(system).alias("system"), "id", "extract_date", "last.*")
     )
 

@@ -24,7 +24,8 @@ from recordloom.sources.landing import Sources
 ADDRESS = [c for c in IDENTITY if c not in ("fname", "lname")]
 
 
-def _compared(field: str) -> Column:
+def compared(field: str) -> Column:
+    """A name or address field without padding, cut to the narrowest system's width; NULL as blank."""
     text = trim_ws(F.coalesce(field, F.lit("")))
     return trim_ws(F.substring(text, 1, A_IDENTITY_WIDTHS[field])) if field in A_IDENTITY_WIDTHS else text
 
@@ -48,7 +49,7 @@ def golden_customers(src: Sources) -> DataFrame:
     ensure_checkpoint_dir(src.a_customers.sparkSession)
     node = F.struct("system", "id").alias("node")
     records = identity_records(src).select(
-        node, "file", "position", *[_compared(c).alias(c) for c in IDENTITY]).checkpoint()
+        node, "file", "position", *[compared(c).alias(c) for c in IDENTITY]).checkpoint()
     keys = same_person_keys(records)
     alone = records.select("node", F.lit(None).cast(keys.schema["key"].dataType).alias("key"))
     labels = connected_components(keys.unionByName(alone), "node", "key")
