@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordloom.layouts import IDENTITY
-from recordloom.operators.linkage import link, source_of, surviving_id
+from recordloom.operators.linkage import hot_keys, link, source_of, surviving_id
 from recordloom.operators.selection import above, split_vips, top_k
 from recordloom.operators.spend import customer_totals_a, customer_totals_b, exact, net_spend_a, spend_b, total, whole
 from recordloom.sources.landing import Sources
@@ -55,15 +55,15 @@ def high_spenders_b(src: Sources, threshold: int = DEFAULT.transaction_threshold
     return above(totals_b(src), "sum_b", threshold)
 
 
-def link_totals(totals_a: DataFrame, totals_b: DataFrame) -> DataFrame:
+def link_totals(totals_a: DataFrame, totals_b: DataFrame, hot: list[int] | None = None) -> DataFrame:
     """Every A total and B total linked by exact identity, before any threshold."""
     a = totals_a.select(F.col("custid").alias("a_custid"), *IDENTITY, "preferred", "sum_a")
     b = totals_b.select(F.col("custid").alias("b_custid"), *IDENTITY, "sum_b")
-    return link(a, b, skew_safe=True).select("a_custid", "b_custid", *IDENTITY, "preferred", "sum_a", "sum_b")
+    return link(a, b, hot=hot).select("a_custid", "b_custid", *IDENTITY, "preferred", "sum_a", "sum_b")
 
 
 def identity_link_ab(src: Sources) -> DataFrame:
-    return link_totals(totals_a(src), totals_b(src))
+    return link_totals(totals_a(src), totals_b(src), hot_keys([src.a_customers, src.b_customers]))
 
 
 def combined_totals(linked: DataFrame) -> DataFrame:
@@ -98,11 +98,11 @@ def removed_vips(src: Sources, p: Thresholds = DEFAULT) -> DataFrame:
     return retained_and_removed(src.c_info, p)[1]
 
 
-def consolidate(spenders: DataFrame, retained: DataFrame) -> DataFrame:
+def consolidate(spenders: DataFrame, retained: DataFrame, hot: list[int] | None = None) -> DataFrame:
     """Full outer join of spenders and retained earners, shaped as the output table."""
     s = spenders.select("a_custid", "b_custid", *IDENTITY, "preferred", "purchases")
     e = retained.select(F.col("id").alias("c_id"), *IDENTITY, "est_income", "own_or_rent")
-    joined = link(s, e, skew_safe=True)
+    joined = link(s, e, hot=hot)
     return joined.select(
         surviving_id("a_custid", "b_custid", "c_id").alias("id"),
         source_of([("A", "a_custid"), ("B", "b_custid"), ("C", "c_id")]).alias("source"),
@@ -116,13 +116,9 @@ def consolidate(spenders: DataFrame, retained: DataFrame) -> DataFrame:
 
 def consolidate_customers(src: Sources, p: Thresholds = DEFAULT) -> DataFrame:
     """The consolidated customer table (high spenders OR non-VIP high earners)."""
-    return consolidate_totals(totals_a(src), totals_b(src), src.c_info, p)
-
-
-def consolidate_totals(totals_a: DataFrame, totals_b: DataFrame, c_info: DataFrame, p: Thresholds = DEFAULT) -> DataFrame:
-    """The consolidated customer table from customer records with their totals."""
-    spenders = above(combined_totals(link_totals(totals_a, totals_b)), "purchases", p.transaction_threshold)
-    return consolidate(spenders, retained_and_removed(c_info, p)[0])
+    hot = hot_keys([src.a_customers, src.b_customers, src.c_info])
+    spenders = above(combined_totals(link_totals(totals_a(src), totals_b(src), hot)), "purchases", p.transaction_threshold)
+    return consolidate(spenders, retained_earners(src, p), hot)
 
 
 def top_earner(src: Sources, p: Thresholds = DEFAULT) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordloom.functions.text import WHITESPACE, pad_postcode, trim_ws
 from recordloom.layouts import A_IDENTITY_WIDTHS, IDENTITY
-from recordloom.operators.linkage import all_present, link
+from recordloom.operators.linkage import all_present, hot_keys, link
 from recordloom.sources.landing import Sources
 
 
@@ -124,8 +124,9 @@ def customer_360(src: Sources, net_a: DataFrame, total_b: DataFrame) -> DataFram
     b = src.b_customers.select(F.col("custid").alias("b_custid"), *IDENTITY).join(
         total_b.select(F.col("custid").alias("b_custid"), "sum_b"), "b_custid", "left")
     c = src.c_info.select(F.col("id").alias("c_id"), *IDENTITY, "est_income")
-    ab = link(a, b, skew_safe=True)
-    return link(ab, c, skew_safe=True).select("a_custid", "b_custid", "c_id", *IDENTITY, "sum_a", "sum_b", "est_income")
+    hot = hot_keys([src.a_customers, src.b_customers, src.c_info])
+    ab = link(a, b, hot=hot)
+    return link(ab, c, hot=hot).select("a_custid", "b_custid", "c_id", *IDENTITY, "sum_a", "sum_b", "est_income")
 
 
 def identity_clusters(src: Sources) -> DataFrame:

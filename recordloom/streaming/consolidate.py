@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from recordloom.layouts import IDENTITY
-from recordloom.operators.linkage import all_present
+from recordloom.operators.linkage import all_present, hot_keys
 from recordloom.operators.selection import above, vip_ids
 from recordloom.operators.spend import customer_totals_a, customer_totals_b
 from recordloom.plans.consolidation import DEFAULT, Thresholds, combined_totals, consolidate, link_totals
@@ -81,16 +81,16 @@ def _vips(c_info: DataFrame, p: Thresholds) -> DataFrame:
     return vip_ids(above(c_info, "est_income", p.income_threshold), p.vip_income, p.max_reject)
 
 
-def _consolidate(a: DataFrame, b: DataFrame, c_info: DataFrame, vips: DataFrame, p: Thresholds) -> DataFrame:
-    spenders = above(combined_totals(link_totals(a, b)), "purchases", p.transaction_threshold)
+def _consolidate(a: DataFrame, b: DataFrame, c_info: DataFrame, vips: DataFrame, p: Thresholds, hot: list[int]) -> DataFrame:
+    spenders = above(combined_totals(link_totals(a, b, hot)), "purchases", p.transaction_threshold)
     earners = above(c_info, "est_income", p.income_threshold).drop("file", "offset", "arrived_at")
-    return consolidate(spenders, earners.join(F.broadcast(vips), "id", "left_anti"))
+    return consolidate(spenders, earners.join(F.broadcast(vips), "id", "left_anti"), hot)
 
 
 def consolidated(inputs: Inputs, vips: DataFrame, p: Thresholds = DEFAULT) -> DataFrame:
     """The consolidated table from everything written so far."""
     a, b = inputs.totals(inputs.customers("a_customers"), inputs.customers("b_customers"), current_spend(inputs.spark, inputs.out))
-    return _consolidate(a, b, inputs.customers("c_info"), vips, p)
+    return _consolidate(a, b, inputs.customers("c_info"), vips, p, hot_keys([inputs.customers(name) for name in LANDINGS]))
 
 
 def updated(inputs: Inputs, before: str, done: dict[str, int], vips: DataFrame, p: Thresholds = DEFAULT) -> DataFrame:
@@ -115,7 +115,7 @@ def updated(inputs: Inputs, before: str, done: dict[str, int], vips: DataFrame,
     a, b = inputs.totals(near_a, b_customers.join(wanted_b, "custid", "left_semi"), spend)
     whole = b.filter(all_present(IDENTITY)).join(touched, IDENTITY, "left_semi").select(b.columns)
     alone = b.filter(~all_present(IDENTITY)).join(ids_b, "custid", "left_semi").select(b.columns)
-    anew = _consolidate(a, whole.union(alone), near_c, vips, p)
+    anew = _consolidate(a, whole.union(alone), near_c, vips, p, hot_keys([a_customers, b_customers, c_info]))
 
     table = spark.read.parquet(f"{before}/table")
     kept = table.filter(all_present(IDENTITY)).join(touched, IDENTITY, "left_anti").select(table.columns)

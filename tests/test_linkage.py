@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import brute
-from recordloom.operators.linkage import link
+from recordloom.operators.linkage import hot_keys, link
 
 KEYS = ["fname", "lname", "street_address", "district", "voivodship", "postcode"]
 
@@ -38,8 +38,10 @@ def test_link_plans_agree_with_plain_join(spark, how):
             continue
         side = lrow if lrow is not None else rrow
         want[(lrow and lrow["l_id"], rrow and rrow["r_id"], *[side[k] for k in KEYS])] += 1
-    for skew_safe in (False, True):
-        got = Counter(tuple(r) for r in link(left, right, KEYS, how, skew_safe=skew_safe)
+    hot = hot_keys([left, right], KEYS, 45)
+    assert len(hot) == 1
+    for keys in (None, hot):
+        got = Counter(tuple(r) for r in link(left, right, KEYS, how, hot=keys)
                       .select("l_id", "r_id", *KEYS).collect())
         assert got == want
 
@@ -73,7 +75,7 @@ def test_hot_key_is_split_in_an_outer_link(spark):
         key = "if(id % 2 = 0, 0, id) as k"
         left = spark.range(0, 20000, 1, 8).selectExpr(key, "uuid() as a")
         right = spark.range(0, 60, 1, 8).selectExpr(key, "id as b")
-        linked = link(left, right, ["k"], "full", skew_safe=True)
+        linked = link(left, right, ["k"], "full", hot=hot_keys([left, right], ["k"], 5000))
         rows = linked.collect()
         plan = linked._jdf.queryExecution().executedPlan().toString()
     finally:
@@ -81,3 +83,19 @@ def test_hot_key_is_split_in_an_outer_link(spark):
             spark.conf.set(name, value)
     assert len(rows) == 10000 * 30 + 30 + (10000 - 30)
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_only_measured_hot_keys_are_joined_in_parts(spark, monkeypatch):
+    from recordloom.operators import linkage
+
+    joined = []
+    in_parts = linkage.link_in_parts
+    monkeypatch.setattr(linkage, "link_in_parts", lambda left, right, *rest: joined.append(
+        (left.count(), right.count())) or in_parts(left, right, *rest))
+    left = spark.range(1000).selectExpr("if(id < 400, 0, id) as k", "id as a")
+    right = spark.range(500).selectExpr("id as k", "id as b")
+    assert hot_keys([left, right], ["k"]) == []
+    assert link(left, right, ["k"], hot=[]).count() == 400 + 600 + 399 and joined == []
+    assert link(left, right, ["k"], hot=hot_keys([left, right], ["k"], 300)).count() == 400 + 600 + 399
+    assert joined == [(400, 1)]
+    assert hot_keys([left.limit(0)], ["k"]) == []
