@@ -18,7 +18,8 @@ def with_next(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     number = rows.select(F.col(key).cast("double").alias("_number"))
     cuts = sorted(set(number.approxQuantile("_number", [i / parts for i in range(1, parts)], 0.2 / parts))) if parts > 1 else []
-    splits = [-float("inf"), *cuts, float("inf")]
+    # A table without keys, or a single range, has no cuts; the bucketizer needs one, and any will do.
+    splits = [-float("inf"), *(cuts or [0.0]), float("inf")]
     ranges = Bucketizer(splits=splits, inputCol="_number", outputCol="_range", handleInvalid="keep")
     dealt = ranges.transform(rows.withColumn("_number", F.col(key).cast("double"))).drop("_number")
     dealt = dealt.withColumn("_range", F.when(F.col(key).isNull(), F.lit(-1)).otherwise(F.col("_range")).cast("int"))
