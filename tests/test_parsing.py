@@ -187,3 +187,32 @@ def test_several_tasks_share_one_large_file(spark, monkeypatch):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted((r.offset, bytes(r.record)) for r in rows) == [(i, content[i : i + 7]) for i in range(0, len(content), 7)]
     assert len({r.task for r in rows}) > 4
+
+
+def test_whole_numbers(spark):
+    from recordloom.functions.text import parse_bigint
+
+    texts = ["7", " +07\t", "-3", "", "  ", None, "1.0", "5.", ".5", "+", "1e3", "1 2", "\x017", "7\x01", "\x7f7", "\xa07\x85", "7\x7f",
+             "٣", "9223372036854775807", "9223372036854775808", "--1", "1-"]
+    value, bad = parse_bigint(F.col("t"))
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", value.alias("value"), F.coalesce(bad, F.lit(False)).alias("bad")).collect()
+    good = {"7": 7, " +07\t": 7, "-3": -3, "\xa07\x85": 7, "9223372036854775807": 2**63 - 1}
+    assert {r.t: r.value for r in rows if r.value is not None} == good
+    assert {r.t for r in rows if r.bad} == set(texts) - set(good) - {"", "  ", None}
+
+
+@pytest.mark.parametrize("job", ["spend_b", "net_spend_a"])
+def test_parsers_stay_small_enough_to_be_compiled(spark, data_dir, job):
+    """The JVM only interprets methods of more than 8,000 bytes, at many times the cost per line."""
+    import re
+
+    from recordloom import jobs
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = getattr(jobs, job)(spark, os.path.join(data_dir, "sf0.001"))
+        code = plan._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) <= 8000
