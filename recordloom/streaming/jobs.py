@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,14 +99,19 @@ def typed_transactions(spark: SparkSession, out: str) -> DataFrame:
 # --- running spend totals -------------------------------------------------------------
 
 
+def _counts() -> Column:
+    """Whether a line is valid, names a customer and counts towards spend."""
+    spends = (F.col("system") != "A") | F.col("transtype").isin(PURCHASE, RETURN)
+    return ~F.col("_skipped") & F.col("_reason").isNull() & F.col("custid").isNotNull() & spends
+
+
+def _signed_amount() -> Column:
+    return F.when((F.col("system") == "A") & (F.col("transtype") == RETURN), -line_amount()).otherwise(line_amount())
+
+
 def _counted(df: DataFrame) -> DataFrame:
     """Valid lines that count towards spend, with their signed amount."""
-    kind = F.col("transtype")
-    valid = df.filter(~F.col("_skipped") & F.col("_reason").isNull() & F.col("custid").isNotNull())
-    a = (F.col("system") == "A")
-    counted = valid.filter(~a | kind.isin(PURCHASE, RETURN))
-    signed = F.when(a & (kind == RETURN), -line_amount()).otherwise(line_amount())
-    return counted.withColumn("amount", signed)
+    return df.filter(_counts()).withColumn("amount", _signed_amount())
 
 
 SPEND_DELTAS = T.StructType([
@@ -131,14 +136,16 @@ def net_spend(spark: SparkSession, root: str, out: str, checkpoint: str,
     ``after_batch(batch_id)`` runs after each batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        deltas = _counted(batch).groupBy("system", "custid").agg(
+        deltas = batch.filter("custid is not null").groupBy("system", "custid").agg(
             total_or_zero("amount").alias("net"),
             F.count(F.lit(1)).alias("lines"))
         spend_state(spark, out).write(deltas, batch_id)
         if after_batch is not None:
             after_batch(batch_id)
 
-    stream = transaction_stream(spark, root, max_files_per_trigger)
+    lines = transaction_stream(spark, root, max_files_per_trigger)
+    # Lines that do not count stay, without a customer, since the ledger needs their places.
+    stream = lines.select("system", "file", "line_no", F.when(_counts(), F.col("custid")).alias("custid"), _signed_amount().alias("amount"))
     return run(stream, each_once(write, f"{out}/landed/net_spend"), f"{checkpoint}/net_spend", "net_spend", available_now)
 
 
@@ -193,7 +200,8 @@ def weekly_spend(spark: SparkSession, root: str, out: str, checkpoint: str,
             F.count_if(~on_time).alias("dropped_late"))
         week_state(spark, out).write(deltas, batch_id)
 
-    stream = transaction_stream(spark, root, max_files_per_trigger)
+    stream = transaction_stream(spark, root, max_files_per_trigger).select(
+        "system", "file", "line_no", "arrived_at", "transtype", "transdate", "quantity", "price", "_skipped", "_reason")
     return run(stream, each_once(write, f"{out}/landed/weekly_spend"), f"{checkpoint}/weekly_spend", "weekly_spend", available_now)
 
 
@@ -266,7 +274,8 @@ def spend_alerts(spark: SparkSession, root: str, out: str, checkpoint: str, thre
             F.coalesce("before", F.struct(*[F.lit(None).cast(ALERTS[c].dataType).alias(c) for c in ("crossed_at", "net_at_crossing")])))
         alerts.write(now.filter(differs).withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-    stream = parsed_stream(spark, root, "a_transaction_lines", max_files_per_trigger).withColumn("system", F.lit("A"))
+    stream = parsed_stream(spark, root, "a_transaction_lines", max_files_per_trigger).select(
+        F.lit("A").alias("system"), "file", "line_no", "arrived_at", "transtype", "custid", "quantity", "price", "_skipped", "_reason")
     return run(stream, each_once(write, f"{out}/landed/alerts"), f"{checkpoint}/spend_alerts", "spend_alerts", available_now)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordloom.sources.folders import children
+from recordloom.sources.landing import each_key_once
 from recordloom.sources.versions import current_folder, current_slot_folders, current_slots, write_version
 
 
@@ -102,6 +103,27 @@ def joined_ranges(ranges: DataFrame) -> DataFrame:
         F.min("first").alias("first"), F.max("last").alias("last")).select(LANDED.names)
 
 
+def spans_of(positions: DataFrame) -> DataFrame:
+    """First, last and number of the distinct positions (``system, file, place``) in each stretch of a file."""
+    return positions.groupBy("system", "file", F.floor(F.col("place") / STRETCH).alias("_stretch")).agg(
+        F.min("place").alias("first"), F.max("place").alias("last"), F.count("place").alias("_places"))
+
+
+def ranges_of(positions: DataFrame, spans: DataFrame) -> DataFrame:
+    """The ranges that distinct positions form within each stretch of a file, given their ``spans_of``.
+
+    A stretch that landed without a gap is one range; only positions of the others are put in order.
+    """
+    whole = F.col("_places") == F.col("last") - F.col("first") + 1
+    ranges, broken = spans.filter(whole).select(LANDED.names), spans.filter(~whole)
+    if broken.isEmpty():
+        return ranges
+    key = ["system", "file", "_stretch"]
+    rest = positions.withColumn("_stretch", F.floor(F.col("place") / STRETCH)).join(broken.select(*key), key, "left_semi")
+    single = rest.select("system", "file", F.col("place").alias("first"), F.col("place").alias("last"))
+    return ranges.unionByName(joined_ranges(single))
+
+
 def landed_ledger(spark: SparkSession, path: str) -> StateTable:
     """The ledger of a stream: for every landed file the ranges of positions that have been counted."""
     return StateTable(spark, path, LANDED, joined_ranges)
@@ -112,7 +134,8 @@ def each_once(write: Callable[[DataFrame, int], None], path: str, step: int = 1)
 
     Batches have system, file and a position: line_no, or offset, which grows by ``step``.
     A record landed again, in the same batch or any later one, is left out.  What has been
-    counted is kept in the ledger under ``path``, which grows with the files landed.
+    counted is kept in the ledger under ``path``, which grows with the files landed.  A batch
+    is kept while it is written, so streams should hold only the columns that ``write`` uses.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -120,17 +143,19 @@ def each_once(write: Callable[[DataFrame, int], None], path: str, step: int = 1)
         position = "offset" if "offset" in batch.columns else "line_no"
         place = F.floor(F.col(position) / step)
         counted = ledger.read(batch_id - 1) if batch_id else None
-        fresh = batch.dropDuplicates(["system", "file", position])
+        fresh = each_key_once(batch, ["system", "file", position])
         if counted is not None:
             known = counted.select(F.col("system").alias("_system"), F.col("file").alias("_file"), "first", "last")
             same = (F.col("system") == F.col("_system")) & (F.col("file") == F.col("_file"))
             fresh = fresh.join(known, same & place.between(F.col("first"), F.col("last")), "left_anti")
         fresh = fresh.persist()
+        positions = fresh.select("system", "file", place.alias("place"))
+        spans = spans_of(positions).persist()
         try:
             write(fresh, batch_id)
-            single = fresh.select("system", "file", place.alias("first"), place.alias("last"))
-            ledger.write(joined_ranges(single), batch_id)
+            ledger.write(ranges_of(positions, spans), batch_id)
         finally:
+            spans.unpersist()
             fresh.unpersist()
 
     return run

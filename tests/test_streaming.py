@@ -229,6 +229,25 @@ def test_ranges_join_where_they_touch(spark):
         ("A", "f", 1, 3), ("A", "f", 5, 5), ("A", "f", 7, 8), ("A", "f", 65535, 65535), ("A", "f", 65536, 65536), ("B", "f", 4, 4)]
 
 
+def test_ranges_of_stretches_with_and_without_gaps(spark):
+    from recordloom.streaming import state
+
+    for places, want in [([3, 1, 2], [(1, 3)]), ([1, 2, 4, 65535, 65536, 65537], [(1, 2), (4, 4), (65535, 65535), (65536, 65537)])]:
+        positions = spark.createDataFrame([("A", "f", p) for p in places], "system string, file string, place long")
+        found = state.ranges_of(positions, state.spans_of(positions)).select("first", "last").collect()
+        assert sorted(tuple(r) for r in found) == want
+
+
+def test_running_totals_keep_only_what_they_sum(spark, data_dir, scratch, monkeypatch):
+    from recordloom.streaming import state
+
+    kept = []
+    real = state.each_key_once
+    monkeypatch.setattr(state, "each_key_once", lambda rows, key: kept.append(rows.columns) or real(rows, key))
+    st.net_spend(spark, os.path.join(data_dir, "sf0.001"), f"{scratch}/out", f"{scratch}/ckpt")
+    assert kept and all(columns == ["system", "file", "line_no", "custid", "amount"] for columns in kept)
+
+
 def test_older_files_in_later_batches_correct_alerts(spark, scratch):
     import datetime as dt
 
