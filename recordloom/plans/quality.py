@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordloom.functions.text import strip_cr
 from recordloom.sources.codepages import decode, from_latin1, latin1
-from recordloom.sources.landing import LINE_KEY, SOURCES, Landing, invalid_records
+from recordloom.sources.landing import LINE_KEY, SOURCES, Landing, each_key_once, invalid_records
 from recordloom.sources.parsing import frame_records
 
 
@@ -79,7 +79,8 @@ def transcode_source(landing: Landing, table: str) -> DataFrame:
         records = frame_records(raw.dropDuplicates(["file"]), layout.record_length)
         return records.select("file", F.col("offset").alias("position"), decode(F.col("record"), layout.codepage).alias("text"))
     text = from_latin1(strip_cr(latin1(F.col("record"))), layout.codepage)
-    return raw.dropDuplicates(LINE_KEY).select("file", F.col("line_no").alias("position"), text.alias("text"))
+    lines = each_key_once(raw.select(*LINE_KEY, "record"), LINE_KEY)
+    return lines.select("file", F.col("line_no").alias("position"), text.alias("text"))
 
 
 def transcode_to_utf8(landing: Landing) -> DataFrame:

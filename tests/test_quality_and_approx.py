@@ -65,6 +65,19 @@ def test_transcode_keeps_one_character_per_byte(spark, root):
     assert {(r.source, r.file, r.position): r.n for r in rows} == lines
 
 
+def test_transcoding_deals_lines_out_before_it_looks_for_copies(spark, tmp_path):
+    # Lines made up for the test; the second file landed twice.
+    lines = [("a.dat", 1, b"one\r"), ("a.dat", 2, b""), *2 * [("b.dat", 1, b"z\xb3oty"), ("b.dat", 2, b" two ")]]
+    rows = spark.createDataFrame(lines, "file string, line_no bigint, record binary")
+    rows.write.parquet(str(tmp_path / "a_customer_lines.parquet"))
+    text = quality.transcode_source(Landing(spark, str(tmp_path)), "a_customer_lines")
+    assert sorted(map(tuple, text.collect())) == [
+        ("a.dat", 1, "one"), ("a.dat", 2, ""), ("b.dat", 1, "z\u0142oty"), ("b.dat", 2, " two ")]
+    # A large file may be read by few tasks, so these must not sort it.
+    reading = text._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+    assert "Scan parquet" in reading and "Sort" not in reading
+
+
 def test_export_format(spark, tmp_path):
     df = spark.createDataFrame(
         [(1, "A", 'say "hi"', "a|b", "", None, "x", "y", "2", None, "U", -5)],
